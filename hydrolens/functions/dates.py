@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_MONTH_MAP = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, start=1)
-                            for x in (F.lit(m), F.lit(i))])
+
+
+def _month_map() -> Column:
+    return F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, start=1)
+                          for x in (F.lit(m), F.lit(i))])
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +46,7 @@ def parse_mon_yy(c: Column | str) -> Column:
     """
     col = _col(c)
     ok = col.rlike(r"^[A-Za-z]{3}/[0-9]{2}$")
-    mon = F.try_element_at(_MONTH_MAP, F.lower(F.substring(col, 1, 3)))
+    mon = F.try_element_at(_month_map(), F.lower(F.substring(col, 1, 3)))
     yy = F.substring(col, 5, 2).cast("int")
     year = F.when(yy < 69, yy + 2000).otherwise(yy + 1900)
     return F.when(ok & mon.isNotNull(), F.make_date(year, mon, F.lit(1)))

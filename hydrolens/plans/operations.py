@@ -267,3 +267,25 @@ FROM l WHERE rn <= 12 GROUP BY country""")
 def monthly_series_from_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a monthly NRW series table written by :func:`monthly_nrw`."""
     return spark.read.parquet(path).select(*MONTHLY_NRW_COLUMNS).where(F.col("country").isNotNull())
+
+
+def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Billed volume per country fitted and forecast 12 months ahead, 80% band."""
+    from hydrolens.operators import forecast as fc
+
+    return fc.consumption_forecast(_monthly(spark, root), ["country"], periods=12)
+
+
+def forecast_fit_errors(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample fit of the consumption model per country and history month."""
+    from hydrolens.operators import forecast as fc
+
+    return fc.forecast_fit_errors(_monthly(spark, root), ["country"])
+
+
+def actual_and_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """History and 12-month forecast of billed volume per country, tagged."""
+    from hydrolens.operators import forecast as fc
+
+    monthly = _monthly(spark, root)
+    return fc.actual_and_forecast(monthly, fc.consumption_forecast(monthly, ["country"], 12))
