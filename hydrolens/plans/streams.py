@@ -70,3 +70,33 @@ def upsert_billing_corrections(spark: SparkSession, root: str) -> DataFrame:
     q = corrections.corrections_stream(spark, root, log, ckpt, glob="billing.parquet")
     q.awaitTermination()
     return corrections.read_current(spark, log)
+
+
+STREAM_MONTHLY_NRW_SQL = with_clean(""",
+mp AS (SELECT country, month_start, coalesce(sum(production_m3), 0) AS production_m3,
+              avg(service_hours) AS avg_service_hours
+       FROM clean_production WHERE country IS NOT NULL GROUP BY 1, 2),
+mb AS (SELECT country, month_start, coalesce(sum(consumption_m3), 0) AS billed_volume_m3,
+              coalesce(sum(billed), 0) AS billed_amount, coalesce(sum(paid), 0) AS paid_amount
+       FROM clean_billing WHERE country IS NOT NULL GROUP BY 1, 2)
+SELECT country, month_start, production_m3, avg_service_hours, billed_volume_m3, billed_amount,
+       paid_amount, 100 * (production_m3 - billed_volume_m3) / production_m3 AS nrw_pct
+FROM mp JOIN mb USING (country, month_start) WHERE production_m3 > 0""")
+
+UPSERT_BILLING_CORRECTIONS_SQL = """
+WITH b AS (
+  SELECT customer_id,
+         CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+         country AS raw_country, zone, consumption_m3, billed, paid, source, loaded_at
+  FROM billing),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, date
+        ORDER BY loaded_at DESC NULLS LAST, billed DESC NULLS LAST, paid DESC NULLS LAST,
+                 consumption_m3 DESC NULLS LAST, source DESC NULLS LAST, zone DESC NULLS LAST,
+                 raw_country DESC NULLS LAST) AS rn
+      FROM b WHERE date IS NOT NULL)
+SELECT customer_id, date,
+       array_to_string(list_transform(regexp_extract_all(raw_country, '(\\p{L}+|\\P{L}+)'),
+                       lambda w: upper(w[1]) || lower(w[2:])), '') AS country,
+       zone, consumption_m3, billed, paid, source, loaded_at
+FROM r WHERE rn = 1"""
