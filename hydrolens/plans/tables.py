@@ -1,4 +1,8 @@
-"""Cleaned inputs of the end-to-end jobs, read from a folder of raw exports."""
+"""Cleaned inputs of the end-to-end jobs, read from a folder of raw exports.
+
+Report jobs drop rows whose month or year cannot be read; only the ingest
+jobs fail on them, as a load must not silently lose rows.
+"""
 
 from __future__ import annotations
 
@@ -33,16 +37,16 @@ def s_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fin_service(spark: SparkSession, root: str) -> DataFrame:
-    return clean_fin_service(read_raw(spark, root, "fin_service"))
+    return clean_fin_service(read_raw(spark, root, "fin_service"), strict=False)
 
 
 def water_access(spark: SparkSession, root: str) -> DataFrame:
-    return clean_access(read_raw(spark, root, "water_access"))
+    return clean_access(read_raw(spark, root, "water_access"), strict=False)
 
 
 def s_access(spark: SparkSession, root: str) -> DataFrame:
-    return clean_access(read_raw(spark, root, "s_access"))
+    return clean_access(read_raw(spark, root, "s_access"), strict=False)
 
 
 def national_budget(spark: SparkSession, root: str) -> DataFrame:
-    return clean_national_budget(read_raw(spark, root, "national_budget"))
+    return clean_national_budget(read_raw(spark, root, "national_budget"), strict=False)
