@@ -12,14 +12,18 @@ not table rows) are brought to the driver to build those expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from hydrolens.functions import parse_decimal_text
+from hydrolens.functions.numbers import PLAIN_DECIMAL
 
 AGGREGATES = {"sum": F.sum, "mean": F.avg, "max": F.max, "min": F.min}
 COMPARISONS = (">", ">=", "<", "<=", "==", "!=")
+_PLAIN = re.compile(PLAIN_DECIMAL)
 _SPEC_FIELDS = ["dataset", "column", "agg", "filters", "scope_type", "year", "start_year",
                 "end_year"]
 
@@ -41,12 +45,14 @@ def _compare(x: Column, op: str, v: Column) -> Column:
     return {">": x > v, ">=": x >= v, "<": x < v, "<=": x <= v, "==": x == v}[op]
 
 
-def filter_predicate(df: DataFrame, filters: list[dict] | None) -> Column:
+def filter_predicate(df: DataFrame, filters: list[dict] | None,
+                     typed: dict[str, str] | None = None) -> Column:
     """AND of the filters; unknown columns and operators are skipped.
 
     Numeric columns compare with the value read as a number; other columns
     compare as exact text (dates as ``yyyy-MM-dd``).  ``!=`` keeps nulls,
-    the other operators never match a null.
+    the other operators never match a null.  ``typed`` maps a column to an
+    already projected comparable column, when the caller precomputed one.
     """
     pred = F.lit(True)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -54,18 +60,31 @@ def filter_predicate(df: DataFrame, filters: list[dict] | None) -> Column:
         col, op, value = flt.get("column"), flt.get("op"), flt.get("value")
         if col not in types or op not in COMPARISONS:
             continue
+        source = F.col(typed[col]) if typed and col in typed else None
         if isinstance(types[col], NumericType):
-            x, v = F.col(col).cast("double"), parse_decimal_text(F.lit(value))
+            x = source if source is not None else F.col(col).cast("double")
+            v = F.lit(_as_number(value))
         else:
-            x, v = F.col(col).cast("string"), F.lit(value).cast("string")
+            x = source if source is not None else F.col(col).cast("string")
+            v = F.lit(value).cast("string")
         pred = pred & F.coalesce(_compare(x, op, v), F.lit(False))
     return pred
 
 
+def _as_number(value: str | None) -> float | None:
+    """A filter value read as a plain decimal number, else None (never matches)."""
+    if value is None or not _PLAIN.match(value.strip()):
+        return None
+    return float(value.strip())
+
+
 def scope_predicate(df: DataFrame, scope_type: str | None, year: int | None,
-                    start_year: int | None, end_year: int | None) -> Column:
+                    start_year: int | None, end_year: int | None,
+                    year_col: str | None = None) -> Column:
     """Time scope on the table's date (or year) column; other scopes keep all rows."""
-    if "year" in df.columns and isinstance(df.schema["year"].dataType, NumericType):
+    if year_col is not None:
+        y = F.col(year_col)
+    elif "year" in df.columns and isinstance(df.schema["year"].dataType, NumericType):
         y = F.col("year")
     elif "date" in df.columns:
         y = F.year(F.col("date"))
@@ -94,6 +113,101 @@ def _numeric_values(df: DataFrame, col: str) -> Column:
     return F.lit(None).cast("double")
 
 
+def _has_year(df: DataFrame) -> bool:
+    return ("year" in df.columns and isinstance(df.schema["year"].dataType, NumericType)) \
+        or "date" in df.columns
+
+
+def _sql_text(value: str | None) -> str:
+    """A Spark SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_scope(s, year_col: str | None) -> str:
+    if year_col is None:
+        return "true"
+    if s["scope_type"] == "year" and s["year"] is not None:
+        return f"coalesce({year_col} = {int(s['year'])}, false)"
+    if s["scope_type"] == "range":
+        parts = ["true"]
+        if s["start_year"] is not None:
+            parts.append(f"coalesce({year_col} >= {int(s['start_year'])}, false)")
+        if s["end_year"] is not None:
+            parts.append(f"coalesce({year_col} <= {int(s['end_year'])}, false)")
+        return " AND ".join(parts)
+    return "true"
+
+
+def _sql_filters(filters: list[dict], types: dict, typed: dict[str, str]) -> str:
+    parts = ["true"]
+    for flt in filters:
+        col, op, value = flt.get("column"), flt.get("op"), flt.get("value")
+        if col not in types or op not in COMPARISONS:
+            continue
+        x = typed[col]
+        if isinstance(types[col], NumericType):
+            num = _as_number(value)
+            v = "CAST(NULL AS DOUBLE)" if num is None else f"CAST('{num!r}' AS DOUBLE)"
+        else:
+            v = _sql_text(value)
+        if op == "!=":
+            parts.append(f"coalesce({x} IS NULL OR {x} != {v}, false)")
+        else:
+            parts.append(f"coalesce({x} {'=' if op == '==' else op} {v}, false)")
+    return " AND ".join(parts)
+
+
+_SQL_AGG = {"sum": "sum", "mean": "avg", "max": "max", "min": "min"}
+
+
+def _answer_table(df: DataFrame, group: list) -> DataFrame:
+    """One scan of ``df`` answering every specification in ``group``.
+
+    Typed value columns, comparable filter columns and the year are
+    projected once, each distinct predicate becomes one boolean column, and a
+    single global aggregate combines ``agg(x if p)`` and ``count(x if p)``
+    per specification.  Predicates and aggregates are passed as SQL text so
+    building the plan costs one parse per expression.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    value_cols = sorted({s["column"] for s in group})
+    filter_cols = sorted({f["column"] for s in group for f in (s["filters"] or [])
+                          if f["column"] in types})
+    proj = [_numeric_values(df, c).alias(f"_x{i}") for i, c in enumerate(value_cols)]
+    typed = {}
+    for i, c in enumerate(filter_cols):
+        typed[c] = f"_f{i}"
+        proj.append((F.col(c).cast("double") if isinstance(types[c], NumericType)
+                     else F.col(c).cast("string")).alias(f"_f{i}"))
+    year_col = None
+    if _has_year(df):
+        year_col = "_yr"
+        proj.append((F.col("year") if "year" in df.columns
+                     and isinstance(types["year"], NumericType) else F.year(F.col("date")))
+                    .cast("int").alias("_yr"))
+    preds: dict[str, str] = {}
+    pred_sql = []
+    spec_pred = []
+    for s in group:
+        filters = [f.asDict() for f in (s["filters"] or [])]
+        text = f"({_sql_scope(s, year_col)}) AND ({_sql_filters(filters, types, typed)})"
+        if text not in preds:
+            preds[text] = f"_p{len(preds)}"
+            pred_sql.append(f"{text} AS {preds[text]}")
+        spec_pred.append(preds[text])
+    base = df.select(*proj).selectExpr("*", *pred_sql)
+    xcol = {c: f"_x{i}" for i, c in enumerate(value_cols)}
+    aggs, rows = [], []
+    for i, s in enumerate(group):
+        x = f"CASE WHEN {spec_pred[i]} THEN {xcol[s['column']]} END"
+        fn = _SQL_AGG.get(s["agg"], "sum")
+        aggs += [f"CAST({fn}({x}) AS DOUBLE) AS _v{i}", f"count({x}) AS _n{i}"]
+        rows.append(f"named_struct('_spec', {_sql_text(s['_spec'])}, '_value', _v{i}, '_n', _n{i})")
+    return base.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
+
+
 def evaluate_metric_requests(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Answer every request; one row per question and name (latest request wins).
 
@@ -107,22 +221,9 @@ def evaluate_metric_requests(requests: DataFrame, tables: dict[str, DataFrame])
     for s in specs:
         if s["column"] in tables[s["dataset"]].columns:
             by_dataset.setdefault(s["dataset"], []).append(s)
-    results = []
-    for name, group in by_dataset.items():
-        df = tables[name]
-        aggs, rows = [], []
-        for i, s in enumerate(group):
-            filters = [f.asDict() for f in (s["filters"] or [])]
-            pred = (scope_predicate(df, s["scope_type"], s["year"], s["start_year"], s["end_year"])
-                    & filter_predicate(df, filters))
-            x = F.when(pred, _numeric_values(df, s["column"]))
-            fn = AGGREGATES.get(s["agg"], F.sum)
-            aggs += [fn(x).cast("double").alias(f"_v{i}"), F.count(x).alias(f"_n{i}")]
-            rows.append(F.struct(F.lit(s["_spec"]).alias("_spec"), F.col(f"_v{i}").alias("_value"),
-                                 F.col(f"_n{i}").alias("_n")))
-        results.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
     answered = None
-    for r in results:
+    for name, group in by_dataset.items():
+        r = _answer_table(tables[name], group)
         answered = r if answered is None else answered.unionByName(r)
     if answered is None:
         answered = req.sparkSession.createDataFrame([], "_spec string, _value double, _n bigint")
