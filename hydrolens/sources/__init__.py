@@ -17,6 +17,7 @@ from hydrolens.sources.clean import (
 from hydrolens.sources.readers import (
     fresh_table_path,
     output_root,
+    read_csv_export,
     read_raw,
     read_table,
     table_path,
@@ -28,6 +29,6 @@ __all__ = [
     "DATA_TABLES", "RAW_SCHEMAS", "access_long", "clean_access", "clean_billing",
     "clean_fin_service", "clean_national_budget", "clean_production",
     "clean_sanitation_service", "clean_water_service", "fresh_table_path",
-    "output_root", "quarantine_billing", "quarantine_production", "read_raw",
+    "output_root", "quarantine_billing", "read_csv_export", "quarantine_production", "read_raw",
     "read_table", "searchable_view", "table_path", "with_calendar", "write_table",
 ]

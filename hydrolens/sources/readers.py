@@ -90,3 +90,45 @@ def read_table(spark: SparkSession, path: str, columns: list[str], schema=None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path).select(*columns)
+
+
+def read_csv_export(spark: SparkSession, paths: Iterable[str], name: str) -> DataFrame:
+    """Read CSV exports of one table, aligning columns by header name.
+
+    Each file is read with its own header (one scan per file), so files whose
+    columns are in a different order, or lack a column, line up by name
+    instead of by position; the union is then typed to the declared schema:
+    numbers only when the text is a plain decimal, timestamps by
+    ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``, everything else as text.  Raises
+    ``FileNotFoundError`` when no file is given or none exists.
+    """
+    from hydrolens.functions import parse_decimal_text
+    from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZType
+
+    paths = list(paths)
+    if not paths:
+        raise FileNotFoundError(f"no {name} export files given")
+    schema = RAW_SCHEMAS[name]
+    frames = []
+    for p in paths:
+        try:
+            frames.append(spark.read.option("header", True).option("inferSchema", False)
+                          .option("nullValue", None).csv(p))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                raise FileNotFoundError(f"no {name} export file found at {p}") from exc
+            raise
+    raw = frames[0]
+    for f in frames[1:]:
+        raw = raw.unionByName(f, allowMissingColumns=True)
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
+        if isinstance(field.dataType, DoubleType):
+            c = parse_decimal_text(c)
+        elif isinstance(field.dataType, (IntegerType, LongType)):
+            c = parse_decimal_text(c).cast(field.dataType)
+        elif isinstance(field.dataType, TimestampNTZType):
+            c = F.try_to_timestamp(c).cast("timestamp_ntz")
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
