@@ -14,10 +14,6 @@ from hydrolens.operators import executive, finance, forecast, metrics, scope, se
 from hydrolens.operators import catalog, sketches
 from hydrolens.streaming import corrections
 
-BILL_SCHEMA = ("country string, zone string, customer_id string, date date, consumption_m3 double, "
-               "billed double, paid double, month_start date")
-
-
 def test_exact_median_matches_numpy_per_group(spark):
     rng = random.Random(7)
     rows = []
