@@ -27,6 +27,12 @@ from pyspark.sql.types import StringType
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The same split for texts of characters up to U+00FF, at half the time: their
+# letters, numbers and spaces by range.
+_L, _N, _S = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+LATIN_PATTERN = re.compile(
+    rf" ?[{_L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+
 CACHED_WORDS = 200_000
 LONG_FRAGMENT = 48
 
@@ -38,6 +44,15 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def split_words(text: str) -> list[str]:
+    """The pieces within which merges stay."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORD_PATTERN.findall(text)
+    return LATIN_PATTERN.findall(text)
+
+
 class BytePairCodec:
     """Encodes and decodes with a byte-level vocabulary file of the tokenizers format."""
 
@@ -61,7 +76,9 @@ class BytePairCodec:
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")"
         ) if self.specials else None
+        # Words seen of late, and those before them: common words never leave.
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.special_ids = {t: struct.pack("<I", i) for t, i in self.specials.items()}
 
     def fragments(self, word: bytes) -> Iterator[bytes]:
@@ -118,29 +135,31 @@ class BytePairCodec:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one piece of the split pattern, as little-endian unsigned 32-bit integers."""
-        found = self.words.get(word) or self.special_ids.get(word)
+        found = self.words.get(word)
         if found is None:
-            ids = [i for part in self.fragments(word.encode()) for i in self.encode_fragment(part)]
-            found = struct.pack(f"<{len(ids)}I", *ids)
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
+            found = self.earlier.get(word) or self.special_ids.get(word)
+            if found is None:
+                ids = [i for part in self.fragments(word.encode()) for i in self.encode_fragment(part)]
+                found = struct.pack(f"<{len(ids)}I", *ids)
             if len(word) <= LONG_FRAGMENT:
                 self.words[word] = found
+            if len(self.words) >= CACHED_WORDS:
+                self.words, self.earlier = {}, self.words
         return found
 
     def pre_tokens(self, text: str) -> list[str]:
         """The special tokens and words that a text consists of, in order."""
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
         return [word for at, part in enumerate(parts)
-                for word in ([part] if at % 2 else WORD_PATTERN.findall(part))]
+                for word in ([part] if at % 2 else split_words(part))]
 
     def count_pieces(self, word: str) -> int:
         """How many tokens a pre-token has."""
         return len(self.encode_word(word)) // 4
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; null gives none."""
-        return np.frombuffer(b"".join(map(self.encode_word, self.pre_tokens(text or ""))), "<u4")
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a whole text as little-endian unsigned 32-bit integers; null gives none."""
+        return b"".join(map(self.encode_word, self.pre_tokens(text or "")))
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that form no character become U+FFFD."""
@@ -165,9 +184,8 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
         codec = codec_for(tokenizer)
         for batch in batches:
             rows = [codec.encode(value.as_py()) for value in batch]
-            ends = np.cumsum([0, *map(len, rows)])
-            flat = np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
     return df.withColumn(ids, encode(F.col(text)))
 
@@ -179,7 +197,8 @@ def decode_ids(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(tokenizer)
         for batch in batches:
-            yield pa.array([codec.decode(value.as_py() or []) for value in batch], pa.string())
+            flat, ends = np.asarray(batch.values), np.asarray(batch.offsets)
+            yield pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return df.withColumn(text, decode(F.col(ids)))
 

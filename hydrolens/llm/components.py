@@ -12,9 +12,9 @@ def components(edges: DataFrame) -> DataFrame:
     """Rows (node, label) for the edges' nodes; label is the least node of its component.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.  Each pass
-    points every node to its least neighbour and merges it into that one, so
-    the edge table shrinks until none is left; no node's neighbours are ever
-    gathered in one place.
+    points every node to its least neighbour, follows these pointers to their
+    ends and merges the nodes that meet there.  That at least halves what is
+    left of each component, and no node's neighbours are ever gathered in one place.
     """
     edges = settled(edges.where("a != b").distinct())
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -24,6 +24,13 @@ def components(edges: DataFrame) -> DataFrame:
         parents = settled(both.groupBy(F.col("a").alias("at"))
                           .agg(F.min("b").alias("least"))
                           .select("at", F.least("at", "least").alias("parent")))
+        moved = True
+        while moved:
+            above = parents.select(F.col("at").alias("up"), F.col("parent").alias("top"))
+            parents = settled(parents.join(above, F.col("parent") == F.col("up"))
+                              .select("at", F.col("top").alias("parent"), (F.col("top") != F.col("parent")).alias("moved")))
+            moved = not parents.where("moved").isEmpty()
+            parents = parents.drop("moved")
         labels = settled(labels.join(parents, F.col("label") == F.col("at"), "left")
                          .select("node", F.coalesce("parent", "label").alias("label")))
         edges = (edges.join(parents, F.col("a") == F.col("at"))

@@ -81,7 +81,7 @@ def fit_neighbours(documents: DataFrame, labels: DataFrame) -> NeighbourModel |
               .orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS))
     terms = per_text(lambda: lambda text: (term_counts(text).tobytes(),), {"counts": "binary"})
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-            .select(terms("text")["counts"].alias("counts"), "quality").limit(2 * FIT_ROWS).collect())
+            .select("id", terms("text")["counts"].alias("counts"), "quality").dropDuplicates(["id"]).orderBy("id").collect())
     if not rows:
         return None
     counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.float32).reshape(-1, TERMS)

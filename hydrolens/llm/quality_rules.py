@@ -84,9 +84,9 @@ def fit_forest(documents: DataFrame, labels: DataFrame) -> IsolationForest | Non
     """A forest of the statistics of at most ``FIT_ROWS`` labelled documents; None without any."""
     chosen = (labels.where("quality is not null").select(F.col("doc_id").alias("id")).distinct()
               .orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS))
-    rows = with_counts(documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi")
-                       .select("text")).where(~fails_base()).select(*COUNTS).limit(2 * FIT_ROWS).toPandas()
-    return IsolationForest(statistics(rows.to_numpy())) if len(rows) else None
+    rows = (with_counts(documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")))
+            .where(~fails_base()).select("id", *COUNTS).dropDuplicates(["id"]).orderBy("id").toPandas())
+    return IsolationForest(statistics(rows[list(COUNTS)].to_numpy())) if len(rows) else None
 
 
 def best_limit(scored: DataFrame, labels: DataFrame) -> float:

@@ -128,7 +128,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel | Non
     features = per_text(lambda: lambda text: (word_features(text).tobytes(),), {"found": "binary"})
     rows = (documents.select("doc_id", "text")
             .join(F.broadcast(first[0].unionAll(first[1])), F.col("doc_id") == F.col("id"))
-            .select(features("text")["found"].alias("found"), "toxic").limit(4 * FIT_ROWS).collect())
+            .select("id", features("text")["found"].alias("found"), "toxic").dropDuplicates(["id"]).orderBy("id").collect())
     toxic = np.array([row["toxic"] for row in rows], int)
     if not 0 < toxic.sum() < len(toxic):
         return None
