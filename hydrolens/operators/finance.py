@@ -159,7 +159,7 @@ def customer_segments(profile: DataFrame, by: list[str] | tuple[str, ...] = ())
     by = list(by)
     med = exact_median(profile, "billed", by, out="median_billed")
     if by:
-        joined = profile.join(med, by, "left")
+        joined = profile.join(F.broadcast(med), by, "left")
     else:
         # A single-row frame: broadcasting it is bounded by construction.
         joined = profile.join(F.broadcast(med), how="left")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # z-score of the 90th percentile of the standard normal: an 80% central band.
 Z_80 = 1.2816
-# Fewer history points than this fit a trend only.
-MIN_SEASONAL_POINTS = 24
+# A season has an effect for each month of the year; with one slope more, it takes 13 points.
+MONTHS = 12
 
 
 def _t(ds):
@@ -39,7 +39,7 @@ def fit_trend_season(history: DataFrame, key: list[str], ds: str = "ds",
         F.count(F.lit(1)).alias("_n"), F.countDistinct("_m").alias("_months"),
         F.avg("_t").alias("_tbar"), F.avg("_y").alias("_ybar"), F.max("_ds").alias("_last"))
     series = series.withColumn(
-        "_seasonal", (F.col("_n") >= MIN_SEASONAL_POINTS) & (F.col("_months") == 12))
+        "_seasonal", (F.col("_n") > MONTHS) & (F.col("_months") == MONTHS))
     monthly = h.groupBy(*key, "_m").agg(F.avg("_t").alias("_tm"), F.avg("_y").alias("_ym"))
     j = h.join(series, key).join(monthly, key + ["_m"])
     dt = F.col("_t") - F.when(F.col("_seasonal"), F.col("_tm")).otherwise(F.col("_tbar"))
@@ -76,8 +76,8 @@ def predict(series: DataFrame, inter: DataFrame, points: DataFrame, key: list[st
 def consumption_forecast(monthly: DataFrame, key: list[str] | tuple[str, ...] = ("country",),
                          periods: int = 12, value: str = "billed_volume_m3") -> DataFrame:
     """Fitted values for every history month plus ``periods`` future month starts."""
-    if not 1 <= periods <= 120:
-        raise ValueError("periods must be between 1 and 120 months")
+    if not 6 <= periods <= 36:
+        raise ValueError("periods must be between 6 and 36 months")
     key = list(key)
     hist = monthly.select(*key, F.col("month_start").alias("ds"), F.col(value).alias("y"))
     series, inter = fit_trend_season(hist, key)

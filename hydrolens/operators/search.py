@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
+from hydrolens.functions import parse_decimal_text
 
 
 def searchable_cells(df: DataFrame) -> list[Column]:
@@ -62,7 +63,7 @@ def keyword_rows(df: DataFrame, term: str, dataset: str) -> DataFrame:
 
 def numeric_filter(df: DataFrame, col: str, op: str, value: float) -> DataFrame:
     """``>=``, ``<=`` or ``==`` on a column read as a number; nulls never match."""
-    x = F.col(col).cast("double") if not isinstance(df.schema[col].dataType, NumericType) \
+    x = parse_decimal_text(F.col(col)) if not isinstance(df.schema[col].dataType, NumericType) \
         else F.col(col)
     v = F.lit(float(value))
     cond = {">=": x >= v, "<=": x <= v, "==": x == v}.get(op)

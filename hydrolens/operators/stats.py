@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank error of the approximate bracket is n / ACCURACY; the bracket is
-# HALF_WIDTH (ten times that) either side of the middle.  Groups of at most
-# SMALL_GROUP values use their whole range, which is exact by construction.
+# HALF_WIDTH (ten times that) either side of the middle.
 ACCURACY = 100_000
 HALF_WIDTH = 1e-4
-SMALL_GROUP = 100_000
 
 
 def exact_median(df: DataFrame, value: str, keys: list[str] | tuple[str, ...] = (),
@@ -26,7 +24,8 @@ def exact_median(df: DataFrame, value: str, keys: list[str] | tuple[str, ...] =
     """Exact median of ``value`` per ``keys`` (all rows when empty).
 
     The middle value, or the mean of the two middle values for an even count;
-    nulls are ignored; groups without values give no row.
+    nulls are ignored; groups without values give no row.  There must be few
+    groups, such as countries: their statistics are broadcast, the values never are.
     """
     keys = list(keys)
     gkeys = keys or ["_all"]
@@ -35,15 +34,9 @@ def exact_median(df: DataFrame, value: str, keys: list[str] | tuple[str, ...] =
     qs = F.percentile_approx("_v", F.array(F.lit(0.5 - HALF_WIDTH), F.lit(0.5 + HALF_WIDTH)),
                              ACCURACY)
     stats = (vals.groupBy(*gkeys)
-             .agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"),
-                  F.max("_v").alias("_max"), qs.alias("_q"))
-             .select(*gkeys, "_n",
-                     F.when(F.col("_n") <= SMALL_GROUP, F.col("_min"))
-                     .otherwise(F.col("_q")[0]).alias("_lo"),
-                     F.when(F.col("_n") <= SMALL_GROUP, F.col("_max"))
-                     .otherwise(F.col("_q")[1]).alias("_hi")))
-    # One row per group; the join below broadcasts it when the group count is small.
-    tagged = (vals.join(stats, gkeys)
+             .agg(F.count("_v").alias("_n"), qs.alias("_q"))
+             .select(*gkeys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    tagged = (vals.join(F.broadcast(stats), gkeys)
               .where(F.col("_v") <= F.col("_hi"))
               .withColumn("_w", F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))))
     # Values below the bracket collapse into one NULL-keyed count per group.
@@ -59,5 +52,7 @@ def exact_median(df: DataFrame, value: str, keys: list[str] | tuple[str, ...] =
         hit = F.col("_w").isNotNull() & (F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum"))
         return F.max(F.when(hit, F.col("_w")))
 
-    res = ranked.groupBy(*gkeys).agg(((at(k1) + at(k2)) / 2).alias(out))
+    missed = F.raise_error(F.lit("the bracket missed the median")).cast("double")
+    res = ranked.groupBy(*gkeys).agg(((at(k1) + at(k2)) / 2).alias(out)).withColumn(
+        out, F.coalesce(F.col(out), missed))
     return res.select(*keys, out) if keys else res.select(out)

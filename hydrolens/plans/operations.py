@@ -33,7 +33,9 @@ def monthly_nrw(spark: SparkSession, root: str, out_path: str | None = None) ->
     """
     df = _monthly(spark, root)
     path = out_path or fresh_table_path(spark, "monthly_nrw")
-    write_table(df, path, partition_by=["country"])
+    # Folders are named by a copy, as an empty name in a folder would be read back as null.
+    folder = F.when(F.col("country") == "", "none").otherwise(F.col("country"))
+    write_table(df.withColumn("country_folder", folder), path, partition_by=["country_folder"])
     return read_table(spark, path, MONTHLY_NRW_COLUMNS, schema=df.schema)
 
 

@@ -3,8 +3,8 @@
 Each job streams the folder's export file(s) with an ``availableNow``
 trigger, writes its change log and checkpoint below the session's
 checkpoint folder, waits for the drain and returns the current table.
-Pointing the same job at the same sink and checkpoint later picks up only
-files that arrived since.
+Given the same ``state_dir`` later, a job resumes and picks up only files that
+arrived since; without one it starts afresh in a folder of its own.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from hydrolens.sources.clean_sql import with_clean
 from hydrolens.streaming import corrections, totals
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = os.path.join(output_root(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    base = state_dir or os.path.join(output_root(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
 
-def stream_billing_monthly(spark: SparkSession, root: str) -> DataFrame:
+def stream_billing_monthly(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Monthly billed, paid and consumption totals per country from the billing stream."""
-    sink, ckpt = _dirs(spark, "billing_monthly")
+    sink, ckpt = _dirs(spark, "billing_monthly", state_dir)
     q = totals.billing_monthly_stream(spark, root, sink, ckpt, glob="billing.parquet")
     q.awaitTermination()
     return totals.current_from_changes(spark, sink, ["country", "month_start"],
@@ -39,9 +39,9 @@ SELECT country, month_start, coalesce(sum(billed), 0) AS billed, coalesce(sum(pa
 FROM clean_billing WHERE country IS NOT NULL GROUP BY 1, 2""")
 
 
-def stream_production_daily(spark: SparkSession, root: str) -> DataFrame:
+def stream_production_daily(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Daily production totals and mean service hours per country from the log stream."""
-    sink, ckpt = _dirs(spark, "production_daily")
+    sink, ckpt = _dirs(spark, "production_daily", state_dir)
     q = totals.production_daily_stream(spark, root, sink, ckpt, glob="production.parquet")
     q.awaitTermination()
     return totals.current_from_changes(spark, sink, ["country", "date"],
@@ -54,9 +54,9 @@ SELECT country, date, coalesce(sum(production_m3), 0) AS production_m3,
 FROM clean_production WHERE country IS NOT NULL GROUP BY 1, 2""")
 
 
-def stream_monthly_nrw(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_nrw(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The monthly NRW series maintained from the production and billing streams."""
-    sink, ckpt = _dirs(spark, "monthly_nrw")
+    sink, ckpt = _dirs(spark, "monthly_nrw", state_dir)
     q = totals.monthly_nrw_stream(spark, root, root, sink, ckpt,
                                   production_glob="production.parquet",
                                   billing_glob="billing.parquet")
@@ -64,9 +64,9 @@ def stream_monthly_nrw(spark: SparkSession, root: str) -> DataFrame:
     return totals.monthly_nrw_current(spark, sink)
 
 
-def upsert_billing_corrections(spark: SparkSession, root: str) -> DataFrame:
+def upsert_billing_corrections(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current bill per customer and date, latest loaded version winning."""
-    log, ckpt = _dirs(spark, "current_bills")
+    log, ckpt = _dirs(spark, "current_bills", state_dir)
     q = corrections.corrections_stream(spark, root, log, ckpt, glob="billing.parquet")
     q.awaitTermination()
     return corrections.read_current(spark, log)

@@ -64,21 +64,16 @@ def fresh_table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                spread_col: str | None = None, spread_buckets: int = 8) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet to a new folder, optionally partitioned.
 
-    Rows are first shuffled by the partition columns plus a hash bucket of
-    ``spread_col``, so each task writes few partition folders and a hot
-    partition value is still spread over ``spread_buckets`` tasks.
+    Partitioned rows are first rebalanced by the partition columns: each task
+    writes few folders, and Spark splits a partition value that holds many rows
+    over as many tasks as its size needs.
     """
-    writer_df = df
     if partition_by:
-        keys = [F.col(c) for c in partition_by]
-        if spread_col is not None:
-            keys.append(F.pmod(F.xxhash64(F.col(spread_col)), F.lit(spread_buckets)))
-        writer_df = df.repartition(*keys)
-    w = writer_df.write.mode("errorifexists")
+        df = df.hint("rebalance", *partition_by)
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

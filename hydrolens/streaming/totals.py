@@ -4,9 +4,10 @@ Each job reads an export folder as a Structured Streaming file source, keeps
 running totals per key in Spark's state store and writes every micro-batch's
 changed rows to a change log (``changes/batch=<id>``).  The current table is
 the latest change per key.  The checkpoint folder makes a restarted job
-resume after its last committed batch, so no row is lost or counted twice;
-the event-time watermark accepts rows as late as the exports deliver them
-and then lets Spark drop state for months that can no longer change.
+resume after its last committed batch, so no row is lost or counted twice.
+There is no watermark: a row counts however late it arrives, and one bill with
+a date far ahead cannot shut out others.  State stays small all the same, with
+one row per country and month or day.
 """
 
 from __future__ import annotations
@@ -21,13 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hydrolens.functions import month_start, parse_ymd, title_case
 from hydrolens.sources.schemas import BILLING, PRODUCTION
 
-# Bills arrive up to 13 months late; production logs up to 200 days.  The
-# watermark is on the month (or day) start, so a month's lateness budget is
-# the arrival limit plus the month's own length.
-BILLING_LATENESS = "430 days"
-PRODUCTION_LATENESS = "210 days"
-MONTHLY_LATENESS = "430 days"
-
 
 def _source(spark: SparkSession, folder: str, schema, glob: str | None,
             max_files: int | None) -> DataFrame:
@@ -76,8 +70,7 @@ def billing_monthly_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                            max_files: int | None = None) -> StreamingQuery:
     """Start the monthly billing totals stream (runs until the folder is drained)."""
     rows = _billing_rows(_source(spark, source_dir, BILLING, glob, max_files))
-    agg = (rows.withWatermark("month_ts", BILLING_LATENESS)
-           .groupBy("country", "month_ts")
+    agg = (rows.groupBy("country", "month_ts")
            .agg(F.coalesce(F.sum("billed"), F.lit(0.0)).alias("billed"),
                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
                 F.coalesce(F.sum("consumption_m3"), F.lit(0.0)).alias("consumption_m3"),
@@ -102,7 +95,6 @@ def production_daily_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     """Start the daily production totals stream."""
     rows = _production_rows(_source(spark, source_dir, PRODUCTION, glob, max_files))
     agg = (rows.withColumn("day_ts", F.to_timestamp("date"))
-           .withWatermark("day_ts", PRODUCTION_LATENESS)
            .groupBy("country", "day_ts")
            .agg(F.coalesce(F.sum("production_m3"), F.lit(0.0)).alias("production_m3"),
                 F.avg("service_hours").alias("avg_service_hours"),
@@ -135,7 +127,7 @@ def monthly_nrw_stream(spark: SparkSession, production_dir: str, billing_dir: st
                     F.lit(None).cast("double").alias("p_hours"), F.lit(0).alias("p_row"),
                     F.col("consumption_m3").alias("b_m3"), F.col("billed").alias("b_amount"),
                     F.col("paid").alias("b_paid"), F.lit(1).alias("b_row"))
-    agg = (p.unionByName(b).withWatermark("month_ts", MONTHLY_LATENESS)
+    agg = (p.unionByName(b)
            .groupBy("country", "month_ts")
            .agg(F.coalesce(F.sum("p_m3"), F.lit(0.0)).alias("production_m3"),
                 F.sum("p_hours").alias("_hours_sum"), F.count("p_hours").alias("_hours_n"),

@@ -30,12 +30,28 @@ def test_exact_median_matches_numpy_per_group(spark):
     assert whole == pytest.approx(float(np.median(pdf["v"])))
 
 
-def test_exact_median_large_group_uses_bracket(spark, monkeypatch):
-    monkeypatch.setattr(stats, "SMALL_GROUP", 10)
+def test_exact_median_of_many_values(spark):
     vals = [float(x) for x in range(1001)] + [500.5] * 3
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = stats.exact_median(df, "v").collect()[0]["median"]
     assert got == pytest.approx(float(np.median(vals)))
+    wide = spark.range(250_001).selectExpr("cast((id * 7919) % 250001 as double) AS v")
+    assert stats.exact_median(wide, "v").collect()[0]["median"] == 125_000.0
+
+
+def test_median_never_broadcasts_values(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(9)], "billed double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stats.exact_median(df, "billed")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "CartesianProduct" not in plan and "BuildLeft" not in plan
+
+
+def test_number_search_skips_text_that_is_no_number(spark):
+    df = spark.createDataFrame([("5",), ("n/a",), (None,), ("12.5",)], "v string")
+    assert [r.v for r in search.numeric_filter(df, "v", ">=", 6).collect()] == ["12.5"]
 
 
 def test_payment_rate_edges(spark):

@@ -45,6 +45,20 @@ def test_billing_totals_resume_without_double_counting(spark):
                    ("Ghana", dt.date(2024, 1, 1)): (7.0, 7.0, 0.5, 1)}
 
 
+def test_late_bills_and_bills_far_ahead_all_count(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, sink, ckpt = (os.path.join(work, d) for d in ("in", "sink", "ckpt"))
+    ts = dt.datetime(2024, 6, 1)
+    drops = [["2024-05-01", "2032-01-01"], ["2024-05-02", "2023-01-03"], ["2022-12-31", "2024-05-03"]]
+    for at, dates in enumerate(drops):
+        rows = [_bill("kenya", date, 1.0, 1.0, 1.0, ts) for date in dates]
+        spark.createDataFrame(rows, BILLING).write.parquet(os.path.join(src, f"drop{at}"))
+        totals.billing_monthly_stream(spark, os.path.join(src, "*"), sink, ckpt).awaitTermination()
+    found = totals.current_from_changes(spark, sink, ["country", "month_start"], totals.BILLING_MONTHLY_COLUMNS)
+    assert {(str(r["month_start"]), r["rows"]) for r in found.collect()} == {
+        ("2024-05-01", 3), ("2032-01-01", 1), ("2023-01-01", 1), ("2022-12-01", 1)}
+
+
 def test_monthly_nrw_stream_equals_batch_definition(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     psrc, bsrc, sink, ckpt = (os.path.join(work, d) for d in ("p", "b", "sink", "ckpt"))
