@@ -12,7 +12,7 @@ series key, so series are fitted in parallel and never leave Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # z-score of the 90th percentile of the standard normal: an 80% central band.
@@ -112,3 +112,21 @@ def actual_and_forecast(monthly: DataFrame, forecast: DataFrame,
     fc = (forecast.join(last, key).where(F.col("ds") > F.col("_last"))
           .select(*key, "ds", F.col("yhat").alias("y"), F.lit("Forecast").alias("type")))
     return actual.unionByName(fc)
+
+
+def backtest(monthly: DataFrame, value: str = "billed_volume_m3", held_out: int = 12) -> DataFrame:
+    """Per country, the model fitted without the last calendar months against what they brought."""
+    last = F.max("month_start").over(Window.partitionBy("country"))
+    months = monthly.select("country", F.col("month_start").alias("ds"), F.col(value).alias("y"),
+                            (F.col("month_start") > F.add_months(last, -held_out)).alias("test"))
+    train, test = months.where("NOT test"), months.where("test")
+    series, monthly_effects = fit_trend_season(train, ["country"])
+    predicted = predict(series, monthly_effects, test.select("country", "ds"), ["country"])
+    error = F.col("yhat") - F.col("y")
+    found = test.join(predicted, ["country", "ds"]).groupBy("country").agg(
+        F.count("*").cast("int").alias("test_months"), F.sum("y").alias("actual_m3"),
+        F.sum("yhat").alias("predicted_m3"), F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"), F.sum(F.abs(error)).alias("_wrong"))
+    return (train.groupBy("country").agg(F.count("*").cast("int").alias("train_months")).join(found, "country")
+            .withColumn("abs_error_pct", F.when(F.col("actual_m3") > 0, 100 * F.col("_wrong") / F.col("actual_m3")))
+            .drop("_wrong"))

@@ -250,3 +250,30 @@ def smoothed_consumption(rolling: DataFrame,
         F.struct(F.lit(label).alias("series_label"), F.col(c).alias("value"))
         for label, c in SMOOTHED_LABELS])))
     return long.where(F.col("value").isNotNull())
+
+
+def zone_nrw(water: DataFrame, zone_billing: DataFrame) -> DataFrame:
+    """Per zone and month that both sides have: supplied against billed volume.
+
+    Each side is summed before they meet, so bills and service rows never multiply.
+    """
+    supplied = (water.where("country IS NOT NULL AND zone IS NOT NULL AND date IS NOT NULL")
+                .groupBy("country", "zone", F.col("date").alias("month_start"))
+                .agg(sum0("w_supplied").alias("supplied_m3")).where("supplied_m3 > 0"))
+    lost = F.col("supplied_m3") - F.col("billed_volume_m3")
+    return supplied.join(zone_billing, ["country", "zone", "month_start"]).select(
+        "country", "zone", "month_start", "supplied_m3", "billed_volume_m3",
+        lost.alias("nrw_volume_m3"), (lost / F.col("supplied_m3") * 100).alias("nrw_pct"))
+
+
+def selectors(zone_billing: DataFrame) -> DataFrame:
+    """The zones and months on offer per country, in display order, with the defaults."""
+    place = Window.partitionBy("country").orderBy("order")
+    zones = (zone_billing.select("country", F.col("zone").alias("order")).distinct()
+             .select("country", F.lit("zone").alias("selector"), F.col("order").alias("option"),
+                     F.row_number().over(place).alias("position"), F.lit(True).alias("is_default")))
+    months = (zone_billing.select("country", F.col("month_start").alias("order")).distinct()
+              .select("country", F.lit("month").alias("selector"), F.date_format("order", "MMM yyyy").alias("option"),
+                      F.row_number().over(place).alias("position"),
+                      F.lead("order").over(place).isNull().alias("is_default")))
+    return zones.unionByName(months)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-_DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 from hydrolens.functions import parse_decimal_text
 
+_DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 def searchable_cells(df: DataFrame) -> list[Column]:
     """Lower-cased text of every text cell and ``yyyy-MM-dd`` of every date cell."""
@@ -55,10 +56,26 @@ def keyword_search(tables: dict[str, DataFrame], terms: list[str]) -> DataFrame:
     return out.where(F.col("matches") > 0)
 
 
-def keyword_rows(df: DataFrame, term: str, dataset: str) -> DataFrame:
-    """The matching rows of one table as ``dataset, row`` (row as JSON text)."""
-    return df.where(keyword_match(df, term)).select(
-        F.lit(dataset).alias("dataset"), F.to_json(F.struct(*df.columns)).alias("row"))
+def keyword_rows(df: DataFrame, terms: list[str], dataset: str) -> DataFrame:
+    """The matching rows of one table, for all terms in one scan: term, dataset, texts, numbers.
+
+    ``texts`` holds the row's text and date cells and ``numbers`` its numeric
+    cells, by column name and without nulls.
+    """
+    def cells(kinds: tuple, read, kind: str) -> Column:
+        found = [F.when(F.col(f.name).isNotNull(), F.struct(
+            F.lit(f.name).alias("name"), read(f).cast(kind).alias("value")))
+            for f in sorted(df.schema.fields, key=lambda f: f.name) if isinstance(f.dataType, kinds)]
+        empty = F.array().cast(f"array<struct<name:string,value:{kind}>>")
+        return F.filter(F.array(*found), lambda c: c.isNotNull()) if found else empty
+
+    def as_text(field) -> Column:
+        return F.date_format(field.name, "yyyy-MM-dd") if isinstance(field.dataType, _DATE_TYPES) else F.col(field.name)
+
+    matched = F.filter(F.array(*[F.when(keyword_match(df, term), F.lit(term)) for term in terms]), lambda t: t.isNotNull())
+    return df.select(F.explode(matched).alias("term"), F.lit(dataset).alias("dataset"),
+                     cells((StringType, *_DATE_TYPES), as_text, "string").alias("texts"),
+                     cells((NumericType,), lambda f: F.col(f.name), "double").alias("numbers"))
 
 
 def numeric_filter(df: DataFrame, col: str, op: str, value: float) -> DataFrame:

@@ -46,6 +46,11 @@ def user_scorecards(spark: SparkSession, root: str) -> DataFrame:
     return ex.user_scorecards(read_raw(spark, root, "user_grants"), partials)
 
 
+def alerts_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Priority alerts for each user, on the pooled indicators of the countries they may see."""
+    return ex.priority_alerts(user_scorecards(spark, root), ["username"])
+
+
 def _partials_sql(keys: str, year: bool) -> str:
     def y(expr: str) -> str:
         return f", {expr} AS year" if year else ""
@@ -162,11 +167,13 @@ ALERTS_BY_COUNTRY_YEAR_SQL = with_clean(
     _YEAR_P + ",\nsc AS (" + _score_sql("country, year", "p WHERE country IS NOT NULL AND year IS NOT NULL")
     + ")" + _alerts_sql("country, year"))
 
-USER_SCORECARDS_SQL = with_clean(_COUNTRY_P + f""",
+_SCOPED_SQL = f""",
 g AS (SELECT username, role, {title_case_sql('country')} AS gc FROM user_grants),
 scoped AS (
   SELECT g.username, p.* EXCLUDE (country) FROM g JOIN p ON g.role = 'admin'
   UNION ALL BY NAME
   SELECT g.username, p.* EXCLUDE (country) FROM g LEFT JOIN p ON p.country = g.gc
-  WHERE (g.role IS NULL OR g.role = 'country') AND g.gc IS NOT NULL)
-{_score_sql('username', 'scoped')}""")
+  WHERE (g.role IS NULL OR g.role = 'country') AND g.gc IS NOT NULL)"""
+USER_SCORECARDS_SQL = with_clean(_COUNTRY_P + _SCOPED_SQL + "\n" + _score_sql("username", "scoped"))
+ALERTS_BY_USER_SQL = with_clean(
+    _COUNTRY_P + _SCOPED_SQL + ",\nsc AS (" + _score_sql("username", "scoped") + ")" + _alerts_sql("username"))

@@ -291,3 +291,30 @@ def actual_and_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     monthly = _monthly(spark, root)
     return fc.actual_and_forecast(monthly, fc.consumption_forecast(monthly, ["country"], 12))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the consumption model per country, over its last 12 months."""
+    from hydrolens.operators import forecast as fc
+
+    return fc.backtest(_monthly(spark, root))
+
+
+def zone_nrw_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Water supplied to each zone against water billed there, per month."""
+    return ops.zone_nrw(t.water_service(spark, root), _zone_monthly(spark, root))
+
+
+def operations_selectors(spark: SparkSession, root: str) -> DataFrame:
+    """The zones and months that the operations page offers per country."""
+    return ops.selectors(_zone_monthly(spark, root))
+
+
+ZONE_NRW_BY_MONTH_SQL = with_clean(""",
+s AS (SELECT country, zone, date AS month_start, coalesce(sum(w_supplied), 0) AS supplied_m3
+      FROM clean_water_service WHERE country IS NOT NULL AND zone IS NOT NULL GROUP BY ALL),
+b AS (SELECT country, zone, month_start, coalesce(sum(consumption_m3), 0) AS billed_volume_m3
+      FROM clean_billing WHERE country IS NOT NULL AND zone IS NOT NULL GROUP BY ALL)
+SELECT *, supplied_m3 - billed_volume_m3 AS nrw_volume_m3,
+       100 * (supplied_m3 - billed_volume_m3) / supplied_m3 AS nrw_pct
+FROM s JOIN b USING (country, zone, month_start) WHERE supplied_m3 > 0""")
