@@ -34,7 +34,9 @@ from pyspark.sql.types import (
 )
 
 EMBEDDING_DIM = 512
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
+TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Labels that every catalog document repeats say nothing about it.
+LABELS = r"(?m)^(Dataset|Description|Columns|Column|Note|Examples):"
 
 _LOCAL_SCHEMA = StructType([
     StructField("column", StringType()), StructField("num", DoubleType()),
@@ -151,7 +153,9 @@ def schema_columns(spark, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    """Lower-case words and parts of column names, without a plural s."""
+    words = F.regexp_extract_all(F.lower(F.regexp_replace(text, LABELS, "")), F.lit(TOKEN_PATTERN), F.lit(0))
+    return F.transform(words, lambda word: F.regexp_replace(word, r"(?<=\p{L}{2})s$", ""))
 
 
 def token_weights(df: DataFrame, id_col: str, text_col: str, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -176,22 +180,30 @@ def embed_texts(df: DataFrame, id_col: str, text_col: str, dim: int = EMBEDDING_
                                  F.array_repeat(F.lit(0.0), dim)).otherwise(vec).alias("vector")))
 
 
-def nearest_documents(queries: DataFrame, docs: DataFrame, k: int = 8,
-                      dim: int = EMBEDDING_DIM) -> DataFrame:
-    """The ``k`` documents closest to each query by cosine similarity.
+def nearest_documents(queries: DataFrame, docs: DataFrame, k: int = 8) -> DataFrame:
+    """The ``k`` documents closest to each query by cosine similarity of weighted words.
 
-    ``queries`` has (query_id, text); ``docs`` has (id, text).  Scores come
-    from a join of the two sparse embeddings on token bucket, so only pairs
-    sharing a bucket are formed; ties (including all-zero scores) break by
-    document id, and queries with fewer than ``k`` overlapping documents are
-    topped up with the lowest-id documents at score 0.
+    ``queries`` has (query_id, text); ``docs`` has (id, text).  A word weighs
+    more the fewer documents have it.  Scores come from a join on the words
+    themselves, so only pairs that share one are formed; ties (including
+    all-zero scores) break by document id, and queries with fewer than ``k``
+    overlapping documents are topped up with the lowest-id documents at score 0.
     """
-    q = token_weights(queries, "query_id", "text", dim).withColumnRenamed("id", "query_id") \
-        .withColumnRenamed("weight", "_qw")
-    d = token_weights(docs, "id", "text", dim).withColumnRenamed("id", "doc_id") \
-        .withColumnRenamed("weight", "_dw")
-    scored = (q.join(d, "bucket").groupBy("query_id", "doc_id")
-              .agg(F.sum(F.col("_qw") * F.col("_dw")).alias("score")))
+    def counts(df: DataFrame, id_col: str) -> DataFrame:
+        return (df.select(F.col(id_col), F.explode(_tokens(F.col("text"))).alias("word"))
+                .groupBy(id_col, "word").agg(F.sqrt(F.count("*")).alias("n")))
+
+    def weighted(words: DataFrame, id_col: str, weight: str) -> DataFrame:
+        value = F.col("n") * F.col("rarity")
+        length = F.sqrt(F.sum(value * value).over(Window.partitionBy(id_col)))
+        return words.join(rarity, "word").select(id_col, "word", (value / length).alias(weight))
+
+    in_docs = counts(docs.withColumnRenamed("id", "doc_id"), "doc_id")
+    total = docs.agg(F.count("*").alias("total"))
+    rarity = (in_docs.groupBy("word").agg(F.count("*").alias("found")).join(F.broadcast(total))
+              .select("word", (F.log((F.col("total") + 1) / F.col("found"))).alias("rarity")))
+    scored = (weighted(counts(queries, "query_id"), "query_id", "_qw").join(weighted(in_docs, "doc_id", "_dw"), "word")
+              .groupBy("query_id", "doc_id").agg(F.sum(F.col("_qw") * F.col("_dw")).alias("score")))
     # The k lowest document ids, joined to every query on a constant key: k rows, bounded.
     filler_docs = docs.select(F.col("id").alias("doc_id")).orderBy("doc_id").limit(k) \
         .withColumn("_k", F.lit(0))

@@ -152,7 +152,7 @@ def test_scope_filter_pushes_date_range(spark, sf001):
     from hydrolens.plans import governance
 
     plan = governance.scoped_billing(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
+    assert "GreaterThanOrEqual(date,2021)" in plan and "LessThan(date,2024)" in plan
 
 
 def test_keyword_search_literal_and_empty(spark):
