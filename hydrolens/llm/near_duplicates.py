@@ -6,7 +6,11 @@ there; prefixes are shortened from the full path until a pair at the threshold
 is found with the target recall.  Each trie node links its members to its least
 member only, so a node of any size gives as many rows as it has members.
 
-Links whose signatures are clearly apart are dropped, the rest joins texts into
+Links whose signatures are clearly apart are dropped.  A node that lost a link,
+such as one of many texts around a common passage, may still hold near copies
+that are linked to nothing, so there all signatures are compared with each
+other, block by block, and texts are linked to one text of their kind.  That
+joins all texts that meet and are not clearly apart into
 candidate groups, and within each group the exact Jaccard similarity of all
 pairs is computed block by block.  Pairs are counted and joined into classes
 where they are computed and never become rows.
@@ -31,6 +35,7 @@ FULL_DEPTH = 8
 TARGET_RECALL = 0.999
 BLOCK_TEXTS = 1_000
 BLOCK_SHINGLES = 2_000_000
+BLOCK_SIGNATURES = 4_000
 LAST_ID = (1 << 63) - 1
 
 _RANDOM = np.random.default_rng(7)
@@ -75,29 +80,82 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_key")
 
 
-def candidate_links(texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between texts that meet in a trie and whose signatures are not clearly apart."""
+def trie_nodes(texts: DataFrame, depths: list[int]) -> DataFrame:
+    """Rows (node, place): each text at its place in every trie, once for each depth."""
     places = [F.struct(F.lit(trie * 100 + depth).alias("at"),
                        F.substring("signature", trie * FULL_DEPTH + 1, depth).alias("path"))
-              for trie in range(TRIES) for depth in prefix_depths(threshold)]
-    members = texts.select("node", F.explode(F.array(*places)).alias("place")).select(
+              for trie in range(TRIES) for depth in depths]
+    return texts.select("node", F.explode(F.array(*places)).alias("place")).select(
         "node", F.xxhash64("place.at", "place.path").alias("place"))
+
+
+def agreeing(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many bytes the signatures (rows) agree with the others."""
+    # Eight counts side by side in each sum, added up by the product; all stay below 256.
+    sums = (signatures == others).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    return (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
+def signature_classes(signatures: np.ndarray, least: float) -> np.ndarray:
+    """For each signature the first of its class; classes are joined by pairs that agree in ``least`` bytes."""
+    root = np.arange(len(signatures))
+    rest, left = root, signatures
+    while len(rest):
+        reached, rest, left = [rest[0]], rest[1:], left[1:]
+        for at in reached:  # grows on the way
+            near = agreeing(left, signatures[at]) >= least
+            if near.any():
+                root[rest[near]] = reached[0]
+                reached.extend(rest[near])
+                rest, left = rest[~near], left[~near]
+    return root
+
+
+def links_within(members: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all texts of a place whose signatures agree in ``least`` bytes, directly or through others."""
+    sizes = members.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = members.join(sizes, "place").join(signatures, "node").withColumn("block", block).select(
+        "place", "node", "signature", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    ).select("place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+             "node", "signature")
+
+    def join(table: pa.Table) -> pa.Table:
+        joined = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)
+        root = signature_classes(joined, least)
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        node = table["node"].combine_chunks()
+        return pa.table({"a": node.take(pa.array(linked)), "b": node.take(pa.array(root[linked]))})
+
+    node = "struct<id:long,key:binary>"
+    return pairs.groupBy("place", "low", "high").applyInArrow(join, f"a {node}, b {node}").distinct()
+
+
+def candidate_links(texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join all texts that meet in a trie and whose signatures are not clearly apart."""
+    size, depths = TRIES * FULL_DEPTH, prefix_depths(threshold)
+    members = trie_nodes(texts, depths)
     shared = members.groupBy("place").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     links = (members.join(shared, "place").where("node != hub")
-             .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+             .groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.collect_list("place").alias("places")))
     signatures = texts.select("node", "signature")
     # Five standard errors of the estimate below the threshold.
-    least = threshold - 5 * (threshold * (1 - threshold) / (TRIES * FULL_DEPTH)) ** 0.5
+    least = size * (threshold - 5 * (threshold * (1 - threshold) / size) ** 0.5)
 
     @F.arrow_udf("boolean")
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
-        size = TRIES * FULL_DEPTH
         a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, size) for x in (left, right))
-        return pa.array((a == b).mean(axis=1) >= least)
-
-    return (links.join(signatures.withColumnRenamed("signature", "left"), F.col("a") == F.col("node")).drop("node")
-            .join(signatures.withColumnRenamed("signature", "right"), F.col("b") == F.col("node"))
-            .where(close("left", "right")).select("a", "b"))
+        return pa.array(agreeing(a, b) >= least)
+
+    judged = settled(
+        links.join(signatures.withColumnRenamed("signature", "left"), F.col("a") == F.col("node")).drop("node")
+        .join(signatures.withColumnRenamed("signature", "right"), F.col("b") == F.col("node"))
+        .select("a", "b", "places", close("left", "right").alias("close"))
+        .withColumn("places", F.when(~F.col("close"), F.col("places"))))
+    # Texts that meet at a longer prefix also meet at the shortest, so only those places are searched.
+    parted = judged.select(F.explode("places").alias("place")).distinct()
+    within = links_within(trie_nodes(texts, depths[-1:]).join(parted, "place"), signatures, least)
+    return judged.where("close").select("a", "b").unionByName(within)
 
 
 def shared_counts(sets: list[np.ndarray]) -> Iterator[np.ndarray]:

@@ -48,6 +48,18 @@ def test_links_and_classes_equal_brute_force(spark, texts):
     assert [(found[i].class_id, found[i].n_links) for i in (900, 901, 902)] == [(900, 0), (901, 0), (902, 0)]
 
 
+def test_near_copies_among_thousands_of_texts_with_the_same_passage(spark):
+    rng = random.Random(11)
+    passage = words(rng, 150)
+    rows = [(i, " ".join(passage + words(rng, 110)), "x") for i in range(3_000)]
+    for i in range(3_000, 3_060, 2):
+        notice = passage + words(rng, 10)
+        rows += [(i + k, " ".join(notice + words(rng, 15)), "x") for k in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {
+        i: (i, 0) if i < 3_000 else (i - i % 2, 1) for i in range(3_060)}
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(words(random.Random(1), 30))
     rows = [(None, text, "a"), (5, text, "b"), (5, text, "b"), (None, "alone here", "c"), (7, None, "d")]
