@@ -31,21 +31,36 @@ TITLES = "Mr Mrs Ms Miss Mister Dr Prof Herr Frau Señor Señora Sr Sra Monsieur
 
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _NAME = r"\p{Lu}[\p{L}'’-]*+"
+# Letters and digits of scripts that put spaces between words; in others an entity may touch the words around it.
+_SPACED = (r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+           r"\p{IsMyanmar}ー]]")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# Numbers without a country code: an area code with its leading 0 and the rest in common groups, a
+# number in pairs, one without gaps, the Spanish groups that no amount has, and any after a word for phone.
+_REST = r"(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ -]\d{3,5}|\d{2,4}(?:[ -]\d{2,4}){2,3})"
+_NATIONAL = (r"(?<!\d[.,/-])(?:"
+             rf"\(0\d{{1,5}}\) ?{_REST}|0[1-9]\d{{1,3}}(?: ?[/-] ?| ){_REST}"
+             r"|0[1-9](?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}|0[1-9](?: \d{6,8}|(?<gap>[ -])\d{3,4}\k<gap>\d{4})"
+             r"|(?<!ISBN[-: 10]{0,6})(?!0123456789)0[1-9]\d{7,9}"
+             r"|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d"
+             r"|(?<=(?i:tel|phone|fono|fon|fax|mobile?|cell|тел|телефон|τηλ|móvil|电话|手机|電話)[.: :]{0,3})"
+             r"\d(?:[ ./-]?\d){6,12})")
+
 # Tried in this order where a word, number or sign begins.
 PATTERNS = {
-    "email": r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": rf"(?<![._%+-])(?:{_SPACED}|[._%+-])++@(?:{_SPACED}|-)++(?:\.(?:{_SPACED}|-)++)+",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "secret": r"[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" rf"(?!{_SPACED})",
+    "secret": r"[0-9A-Fa-f]{32,128}+" rf"(?!{_SPACED})",
     "card": r"(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d [2-9]\d\d \d{4}"
+             rf"|{_NATIONAL})(?!\d)",
     "social security": r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?:(?:{'|'.join(TITLES)})\b\.? {_NAME}(?: {_NAME})?|(?:{_NAMES}) {_NAME})",
 }
-ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
+ANY = rf"(?<!{_SPACED})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 
 def kind_of(entity: Column) -> Column:

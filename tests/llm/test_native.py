@@ -28,6 +28,26 @@ def test_formats_coreference_and_clean_texts(spark):
     assert phone.startswith("+1 (") and all(0 <= int(part) < 256 for part in address.split("."))
 
 
+def test_national_phone_numbers_and_addresses_of_all_scripts(spark):
+    phones = ["030 12345678", "06 12 34 56 78", "(020) 7946 0958", "0171/1234567", "0612345678", "044 668 18 00",
+              "03-1234-5678", "612 34 56 78", "91 234 56 78", "555 234 4567"]
+    mails = ["müller@firma.de", "иван@почта.рф", "li@firma.cn"]
+    made = replaced(spark, [f"Call {entity} now" for entity in phones + mails] + [
+        "请写信给li@firma.cn谢谢", "サーバー192.168.0.77です", "電話090-1234-5678まで", "Tel. 912 345 678"])
+    for entity, text in zip(phones + mails, made):
+        assert text.startswith("Call ") and text.endswith(" now") and entity not in text, entity
+    for entity, text in zip(phones, made):
+        assert [c for c in text[5:-4] if not c.isdigit()] == [c for c in entity if not c.isdigit()]
+    mail, address, phone, labelled = made[-4:]
+    assert mail == "请写信给" + made[12][5:-4] + "谢谢"
+    assert address.startswith("サーバー") and address.endswith("です") and "192.168.0.77" not in address
+    assert phone.startswith("電話") and phone.endswith("まで") and "090-1234-5678" not in phone
+    assert labelled.startswith("Tel. ") and "912 345 678" not in labelled
+    clean = ["On 05-06-2019 12:30 and 01.02.2020, 01/02/2020 10:15, 912 345 678 euros, 3.0612345678, ISBN 0306406152",
+             "05/2019 123 people, digits 0123456789, 1 000 000 of 07"]
+    assert replaced(spark, clean) == clean
+
+
 def test_names_match_gender_and_script(spark):
     title, = replaced(spark, ["Frau Anna Schmidt"])
     assert title.split()[0] == "Frau" and title.split()[1] in GIVEN_NAMES["female Latin"].split()
