@@ -4,7 +4,8 @@ Only Spark's own functions are used.  Entities are found with one pattern and
 replaced in place, without a shuffle: a surrogate depends on the key and the
 entity alone, so an entity has the same one in all documents, and as the map is
 one to one, different entities stay different.  Each text is still checked for
-clashes, which are counted.
+clashes, which are counted.  The parts of the names found in a text are also
+replaced where they stand alone in it, each by the surrogate it has in the name.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Mister Dr Prof Herr Frau Señor Señora Sr Sra Monsieur Madame Mme".split()
 
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_NAME = r"\p{Lu}[\p{L}'’-]*+"
+_NAME = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))*+"
+# Words that follow a name in headlines and are not taken for a part of it elsewhere in the text.
+_NO_NAMES = "A And As At By For From Has He His Her I In Is It Of On Or Says She The To Was Who With".split()
 # Letters and digits of scripts that put spaces between words; in others an entity may touch the words around it.
 _SPACED = (r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
            r"\p{IsMyanmar}ー]]")
@@ -64,8 +67,8 @@ ANY = rf"(?<!{_SPACED})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) +
 
 
 def kind_of(entity: Column) -> Column:
-    """The first kind whose pattern matches the whole entity."""
-    kind = F.lit(None).cast("string")
+    """The first kind whose pattern matches the whole entity; other words are parts of names."""
+    kind = F.when(entity.rlike(r"^\p{Lu}"), "name")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
@@ -144,6 +147,13 @@ def entity_surrogate(entity: Column, key: str) -> Column:
         .otherwise(_number(entity, secret))))
 
 
+def name_parts(entities: Column) -> Column:
+    """The distinct words, titles left out, of the names among the entities."""
+    names = F.filter(entities, lambda e: e.rlike(f"^(?:{PATTERNS['name']})$"))
+    words = F.array_distinct(F.flatten(F.transform(names, lambda e: F.split(e, " "))))
+    return F.filter(words, lambda w: ~F.regexp_replace(w, r"\.$", "").isin(TITLES + _NO_NAMES))
+
+
 def replace_personal_data(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace all personal data in ``text`` and add n_entities and n_clashes.
 
@@ -152,13 +162,19 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     Null texts stay null and count 0.  Columns of those names are replaced, all
     others and texts without personal data stay as they are.
     """
-    found = documents.withColumn("_found", F.coalesce(
-        F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), F.array().cast("array<string>")))
+    def entities(pattern: Column) -> Column:
+        return F.coalesce(F.regexp_extract_all(F.col(text), pattern, F.lit(0)), F.array().cast("array<string>"))
+
+    first = documents.withColumn("_found", entities(F.lit(ANY))).withColumn("_parts", name_parts(F.col("_found")))
+    named = F.size("_parts") > 0
+    again = F.concat(F.lit(ANY[:-1] + "|(?:"), F.array_join("_parts", "|"), F.lit(rf")(?!{_SPACED}))"))
+    found = (first.withColumn("_pattern", F.when(named, again).otherwise(ANY))
+             .withColumn("_found", F.when(named, entities(F.col("_pattern"))).otherwise(F.col("_found"))))
     made = found.withColumn("_made", F.transform("_found", lambda e: entity_surrogate(e, key)))
-    between = F.split(F.col(text), ANY, -1)
+    between = F.split(F.col(text), F.col("_pattern"), -1)
     filled = F.array_join(F.zip_with(between, "_made", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return made.withColumns({
         text: F.when(F.size("_found") > 0, filled).otherwise(F.col(text)),
         "n_entities": F.size("_found").cast("long"),
         "n_clashes": (F.size(F.array_distinct("_found")) - F.size(F.array_distinct("_made"))).cast("long"),
-    }).drop("_found", "_made")
+    }).drop("_found", "_made", "_parts", "_pattern")

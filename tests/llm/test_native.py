@@ -55,6 +55,18 @@ def test_names_match_gender_and_script(spark):
     assert male.split()[0] in GIVEN_NAMES["male Cyrillic"].split() and male != "Иван Петров"
 
 
+def test_parts_of_a_name_are_replaced_wherever_they_stand(spark):
+    text, other = replaced(spark, ["Anna Schmidt called. Schmidt said that Anna's bus, the Schmidts bus, was late. (Schmidt)",
+                                   "Schmidt and Anna are unknown here."])
+    first, last = text.split()[:2]
+    assert first != "Anna" and last != "Schmidt"
+    assert text == f"{first} {last} called. {last} said that {first}'s bus, the Schmidts bus, was late. ({last})"
+    assert other == "Schmidt and Anna are unknown here."
+    owner, = replaced(spark, ["Mr. Keller's dog. Keller, Dr Weiß and Weiß"])
+    keller, weiss = owner.split()[1][:-2], owner.split()[-1]
+    assert keller != "Keller" and weiss != "Weiß" and owner == f"Mr. {keller}'s dog. {keller}, Dr {weiss} and {weiss}"
+
+
 def test_surrogates_are_one_to_one_and_never_the_original(spark):
     entities = spark.range(100).select(F.explode(F.array(
         F.format_string("10.0.%d.7", "id"), F.format_string("+49 30 55%03d", "id"), F.format_string("u%d@x.org", "id"),
