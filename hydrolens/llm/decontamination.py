@@ -5,7 +5,8 @@ document is cut into overlapping windows about twice as long as its items, so
 that a contained item fills a fixed share of some window however long the
 document is.  Windows and items that agree in any MinHash value are candidates,
 and a candidate counts if the document holds enough of the item's exact
-five-word shingles.
+five-word shingles.  A shorter item is one shingle of all its words, looked up
+among the document's shingles of that width.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class ItemIndex:
         self.threshold = threshold
         self.ids, self.sets = [], []
         by_class: dict[int, list[int]] = {}
+        short: dict[int, list[tuple[int, np.uint64]]] = {}
         for item_id, text in items:
             words = word_hashes(text or "")
             if len(words) >= WIDTH:
@@ -56,6 +58,10 @@ class ItemIndex:
                 self.sets.append(distinct(shingle_hashes(words, WIDTH)))
                 length = 1 << (len(words) - WIDTH + 1).bit_length()
                 by_class.setdefault(length, []).append(len(self.ids) - 1)
+            elif len(words):
+                short.setdefault(len(words), []).append((item_id, shingle_hashes(words, len(words))[0]))
+        self.short = [(width, [i for i, _ in members], np.array([h for _, h in members], np.uint64))
+                      for width, members in sorted(short.items())]
         self.classes = []
         for length, members in sorted(by_class.items()):
             values = np.concatenate([min_hashes(self.sets[i], len(self.sets[i]))[:, 0] for i in members])
@@ -91,10 +97,14 @@ class ItemIndex:
     def leaks(self, text: str | None) -> list[dict]:
         """Items contained in a text, with the share of their shingles that it holds."""
         words = word_hashes(text or "")
+        found = []
+        for width, ids, hashes in self.short:
+            if len(words) >= width:
+                held = np.isin(hashes, shingle_hashes(words, width))
+                found += [{"item_id": ids[at], "containment": 1.0} for at in np.flatnonzero(held)]
         if len(words) < WIDTH:
-            return []
+            return found
         shingles = shingle_hashes(words, WIDTH)
-        found = []
         for i in sorted(self.candidates(shingles)):
             share = float(np.isin(self.sets[i], shingles).mean())
             if share >= self.threshold:
@@ -108,8 +118,8 @@ def leaked_items(benchmark: DataFrame, threshold: float = 0.8, text: str = "text
 
     There is one column for each block of the benchmark: a block holds about
     ``BLOCK_CHARS`` characters, so what is sent to the executors at once is
-    bounded however large the benchmark grows.  Null and empty texts, and items
-    of fewer than five words, have no shingles and match nothing.  Repeated
+    bounded however large the benchmark grows.  Null texts and texts
+    without words have no shingles and match nothing.  Repeated
     items are reported once for each repetition.
     """
     spark = benchmark.sparkSession

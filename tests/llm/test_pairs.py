@@ -96,3 +96,12 @@ def test_contained_items_are_found_in_long_texts(spark):
     clean = drop_leaks(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [50, 51, 52]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_few_words_are_found(spark):
+    docs = [(1, "Who wrote Faust? Nobody here knows it.", "k"), (2, "who wrote faust", "k"), (3, "Who wrote the Faust", "k"),
+            (4, "Faust", "k"), (5, None, "k")]
+    docs = spark.createDataFrame(docs, SCHEMA)
+    benchmark = spark.createDataFrame([(7, "Who wrote Faust?"), (8, "nobody here knows it"), (9, "?")], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_leaks(docs, benchmark).collect()) == [(1, 7, 1.0), (1, 8, 1.0), (2, 7, 1.0)]
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [3, 4, 5]
