@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hydrolens.llm.bpe import decode_ids, encode_texts, ids_sha256
 from hydrolens.llm.columns import HELD_OUT_FOLD, fold, tokenizer_file
 from hydrolens.llm.decontamination import find_leaks
+from hydrolens.llm.filter_audit import audit_orders, failure_counts
 from hydrolens.llm.language_id import learn_dictionaries, predict_language
 from hydrolens.llm.near_duplicates import near_duplicates
+from hydrolens.llm.packing import pack_documents
 from hydrolens.llm.personal_data import replace_personal_data
 from hydrolens.llm.quality_classifier import GOOD, fit_neighbours, quality_score
 from hydrolens.llm.quality_rules import judge_quality
@@ -88,3 +90,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each language and each order in which they could run."""
+    return audit_orders(failure_counts(read(spark, folder, "documents"), read(spark, folder, "labels")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in training sequences of 2,048 tokens."""
+    return pack_documents(read(spark, folder, "documents"), tokenizer_file(BYTE_BPE)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
