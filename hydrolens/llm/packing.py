@@ -10,7 +10,6 @@ slot with its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
-import re
 import struct
 from collections.abc import Iterator
 
@@ -18,44 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolens.llm.bpe import BytePairCodec, codec_for
+from hydrolens.llm.batch_encoding import encoder_for
+from hydrolens.llm.token_counts import blocks
 from hydrolens.sources import fresh_table_path, write_table
 
 SEQUENCE_TOKENS = 2_048
 END_OF_DOCUMENT = 0
 RANK_BLOCK_TOKENS = 8_000_000
 
-CACHED_WORDS = 300_000
-_WIDE_GAP = re.compile(r" \s")
-_NARROW_GAP = re.compile(r" (?=\S)")
-
-
-class SpacedWords(dict):
-    """Token ids by word, for words that follow a space.
-
-    A space before any other character always begins a new piece of the split
-    pattern, so what lies between such spaces can be looked up as a whole.
-    """
-
-    def __init__(self, codec: BytePairCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        found = b"".join(map(self.codec.encode_word, self.codec.pre_tokens(" " + word)))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= 48:
-            self[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if any(special in text for special in self.codec.specials):
-            return self.codec.encode(text)
-        first, *words = _NARROW_GAP.split(text) if _WIDE_GAP.search(text) else text.split(" ")
-        return self.codec.encode(first) + b"".join(map(self.__getitem__, words))
-
 
 def encoded_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The documents' token ids in pieces of at most ``size``: doc_id, piece, start, length, ids.
@@ -66,23 +35,22 @@ def encoded_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TO
     """
     end = struct.pack("<I", END_OF_DOCUMENT)
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<struct<start:long,ids:binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = SpacedWords(codec_for(tokenizer))
+        encoder = encoder_for(tokenizer)
         for batch in batches:
-            rows = []
-            for text in batch:
-                ids = words.encode(text.as_py() or "") + end
-                first = (len(ids) // 4 - 1) % size + 1
-                rows.append([ids[:4 * first], *(ids[at:at + 4 * size] for at in range(4 * first, len(ids), 4 * size))])
-            yield pa.array(rows, pa.list_(pa.binary()))
-
-    length = (F.octet_length("ids") / 4).cast("long")
-    return (documents.select("doc_id", cut("text").alias("pieces"))
-            .select("doc_id", (F.octet_length(F.col("pieces")[0]) / 4).cast("long").alias("first"),
-                    F.posexplode("pieces").alias("piece", "ids"))
-            .select("doc_id", "piece", F.when(F.col("piece") == 0, F.lit(0).cast("long")).otherwise(
-                F.col("first") + (F.col("piece") - 1) * size).alias("start"), length.alias("length"), "ids"))
+            ends, starts, pieces = [0], [], []
+            for ids in (ids + end for block in blocks(batch) for ids in encoder.encode(block)):
+                n = len(ids) // 4
+                cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
+                starts += cuts[:-1]
+                pieces += [ids[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+                ends.append(len(starts))
+            rows = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())], names=["start", "ids"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+
+    return (documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "p"))
+            .select("doc_id", "piece", "p.start", (F.octet_length("p.ids") / 4).cast("long").alias("length"), "p.ids"))
 
 
 def plan_slots(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hydrolens.llm.batch_encoding import BatchEncoder
+from hydrolens.llm.bpe import codec_for
 from hydrolens.llm.columns import tokenizer_file
 from hydrolens.llm.exact_convolution import block_matches, largest_code
 from hydrolens.llm.filter_audit import audit_orders, failure_counts
-from hydrolens.llm.packing import SpacedWords, encoded_pieces, pack_documents, plan_slots, sequences
-from hydrolens.llm.bpe import codec_for
+from hydrolens.llm.packing import pack_documents, plan_slots, sequences
 from hydrolens.llm.periodic_runs import find_periodic_runs, run_summaries, runs_of_texts
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -75,14 +76,13 @@ def test_all_filter_orders_equal_a_plain_loop(spark):
     assert audit_orders(failure_counts(documents.limit(0), marks)).count() == 0
 
 
-def test_spaced_words_give_the_ids_of_whole_texts():
-    codec = codec_for(PATH)
-    words = SpacedWords(codec)
-    rng = random.Random(5)
-    for _ in range(3_000):
-        text = "".join(rng.choice([" ", " ", "a", "it's", "\n", "\t", "é", "\x85", "\x1c", "7", "!", "<|endoftext|>", "日"])
-                       for _ in range(rng.randrange(12)))
-        assert words.encode(text) == codec.encode(text), repr(text)
+def test_batches_give_the_ids_of_the_codec():
+    codec, rng = codec_for(PATH), random.Random(5)
+    parts = [" ", " ", "a", "it's", "the", "\n", "\t", "é", "\x85", "\x1c", "7", "!", "<|endoftext|>", "日", "überall", "x" * 60]
+    texts = [None, *("".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(5_000))]
+    encoder = BatchEncoder(codec)
+    assert encoder.encode(texts[:100]) + encoder.encode(texts[100:]) == list(map(codec.encode, texts))
+    assert encoder.encode([]) == []
 
 
 def test_plan_fills_every_rank_once_and_no_sequence_too_far():
