@@ -1,22 +1,29 @@
-"""Byte-pair encoding of many texts at once.
+"""Byte-pair encoding of many texts at once, on whole arrays.
 
-Only words that were not seen before are encoded, all of them together: each
-round applies the next merge of every word with whole-array operations.
+What stands between two spaces occurs again and again, so each distinct one is
+encoded once for a block of texts.  Its merges are applied to all words
+together: each round makes the next merge of every word.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from hydrolens.llm.bpe import LONG_FRAGMENT, BytePairCodec, codec_for
+from hydrolens.llm.bpe import BytePairCodec, codec_for, split_words
 
-CACHED_WORDS = 400_000
-_WIDE_GAP = re.compile(r" \s")
-_NARROW_GAP = re.compile(r" (?=\S)")
+BLOCK_BYTES = 8_000_000
+LONG_WORD = 200
+
+
+def gathered(flat: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The stretches of ``flat`` with the numbers ``chosen``, joined; ``size`` has the length of each stretch."""
+    begin = (np.cumsum(size) - size)[chosen]
+    taken = size[chosen]
+    return flat[np.repeat(begin - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())]
 
 
 class BatchEncoder:
@@ -29,83 +36,111 @@ class BatchEncoder:
         self.never = len(codec.merged)
         self.pairs = np.append(pairs[order], np.iinfo(np.int64).max)
         self.ranks = np.append(np.array(list(codec.ranks.values()))[order], self.never)
-        self.merged = np.array([*codec.merged, -1])
+        self.merged = np.array(codec.merged)
         self.byte_ids = np.array(codec.byte_ids)
-        # Ids by what stands between two spaces, the first one included.
-        self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.ranks[at], self.never)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of pieces of the split pattern, as little-endian unsigned 32-bit integers."""
-        done: list[bytes] = [b""] * len(words)
-        size = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.flatnonzero(size > 0)
-        size = size[word]
-        ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    def encode_words(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces of the split pattern, given as joined bytes and the length of each; the same of their ids."""
+        word, ids = np.arange(len(size)), self.byte_ids[data]
         rank = np.full(len(ids), self.never)
         rank[:-1] = self._rank(ids[:-1], ids[1:])
         rank[np.cumsum(size) - 1] = self.never  # a word's last id has no partner
+        done = [(word[:0], size[:0], ids[:0])]
         while len(word):
-            begin = np.cumsum(size) - size
-            best = np.minimum.reduceat(rank, begin)
+            best = np.minimum.reduceat(rank, np.cumsum(size) - size)
             ended = best == self.never
             if ended.any():
                 ready, stays = np.repeat(ended, size), ~ended
-                data, last = ids[ready].astype("<u4").tobytes(), 0
-                for at, end in zip(word[ended].tolist(), (4 * np.cumsum(size[ended])).tolist()):
-                    done[at], last = data[last:end], end
+                done.append((word[ended], size[ended], ids[ready]))
                 ids, rank, word, size, best = ids[~ready], rank[~ready], word[stays], size[stays], best[stays]
-                if not len(word):
-                    break
+            if not len(word):
+                break
             owner = np.repeat(np.arange(len(word)), size)
             at = np.flatnonzero(rank == best[owner])
             at = at[np.diff(owner[at], prepend=-1) > 0]  # the leftmost of each word
             ids[at] = self.merged[best]
-            closing = np.append(rank[1:], self.never)[at]  # what the swallowed id had as its rank
+            last = np.append(owner[1:] != owner[:-1], True)[at + 1]
             keep = np.ones(len(ids), bool)
             keep[at + 1] = False
-            last = np.append(owner[1:] != owner[:-1], True)[at + 1]
             ids, rank, owner = ids[keep], rank[keep], owner[keep]
             at -= np.arange(len(at))
-            rank[at] = closing
+            rank[at] = self.never
             inner = at[~last]
             rank[inner] = self._rank(ids[inner], ids[inner + 1])
             after = at[(at > 0) & (owner[at - 1] == owner[at])]
             rank[after - 1] = self._rank(ids[after - 1], ids[after])
             size = size - 1
-        return done
-
-    def learn(self, spaced: list[str]) -> None:
-        """Encode strings that follow a space."""
-        pieces = [[" " + s] if s.isalpha() else self.codec.pre_tokens(" " + s) for s in spaced]
-        distinct = list(set(chain.from_iterable(pieces)))
-        short = [w for w in distinct if len(w) <= LONG_FRAGMENT and w not in self.codec.specials]
-        ids = dict(zip(short, self.encode_words([w.encode() for w in short])))
-        ids |= {w: self.codec.encode_word(w) for w in distinct if w not in ids}
-        self.known |= {s: ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p)) for s, p in zip(spaced, pieces)}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of whole texts as little-endian unsigned 32-bit integers; null gives none.
-
-        A space before any other character always begins a new piece of the
-        split pattern, so what lies between such spaces is looked up as a whole.
-        """
-        parts = [_NARROW_GAP.split(text) if _WIDE_GAP.search(text) else text.split(" ")
-                 for text in (text or "" for text in texts)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self.learn(list(set(chain.from_iterable(p[1:] for p in parts)).difference(self.known)))
-        special = [any(s in text for s in self.codec.specials) if text else False for text in texts]
-        return [self.codec.encode(text) if whole else
-                self.codec.encode(first) + b"".join(map(self.known.__getitem__, rest))
-                for text, whole, (first, *rest) in zip(texts, special, parts)]
+        word, size, ids = map(np.concatenate, zip(*done))
+        order = np.argsort(word)
+        return gathered(ids, size, order), size[order]
+
+    def encode_spaced(self, spaced: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Joined ids of strings without spaces that each follow a space, and how many each has."""
+        # A space begins a new piece, so the pieces of all strings can be split off together.
+        pieces = pa.array(split_words(" " + " ".join(spaced)) if spaced else [], pa.string())
+        coded = pieces.dictionary_encode()
+        words = coded.dictionary
+        size = pc.binary_length(words).to_numpy().astype(np.int64)
+        long = np.flatnonzero(size > LONG_WORD)
+        ids, n_ids = self.encode_words(
+            np.frombuffer("".join(words.filter(pa.array(size <= LONG_WORD)).to_pylist()).encode(), np.uint8), size[size <= LONG_WORD])
+        if len(long):
+            alone = [np.frombuffer(self.codec.encode_word(words[at].as_py()), "<u4") for at in long.tolist()]
+            order = np.argsort(np.concatenate([np.flatnonzero(size <= LONG_WORD), long]))
+            n_ids = np.concatenate([n_ids, list(map(len, alone))])
+            ids, n_ids = gathered(np.concatenate([ids, *alone]), n_ids, order), n_ids[order]
+        code = coded.indices.to_numpy()
+        first = np.flatnonzero(pc.starts_with(pieces, " ").to_numpy(zero_copy_only=False))
+        return gathered(ids, n_ids, code), np.add.reduceat(n_ids[code], first) if len(first) else n_ids[code]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Joined token ids of whole texts, and how many each has; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        parts = pc.split_pattern(texts, " ")
+        begin = np.asarray(parts.offsets)[:-1] - parts.offsets[0].as_py()
+        coded = parts.flatten().dictionary_encode()
+        code, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        # More space after a space joins pieces, and special tokens are no words: such texts are encoded alone.
+        plain = np.array([s != "" and not s[0].isspace() for s in distinct], bool)
+        n_ids = np.zeros(len(distinct), np.int64)
+        ids = np.zeros(0, np.int64)
+        groups = [[s.isascii() for s in distinct]]
+        for wanted in (True, False):
+            chosen = np.flatnonzero(plain & (np.array(groups[0], bool) == wanted))
+            groups.append(chosen)
+            found, n_ids[chosen] = self.encode_spaced([distinct[at] for at in chosen.tolist()])
+            ids = np.concatenate([ids, found])
+        place = np.concatenate([*groups[1:], np.flatnonzero(~plain)])
+        number = np.argsort(place)
+        irregular = ~plain[code]
+        irregular[begin] = False
+        alone = np.add.reduceat(irregular, begin) > 0 if len(begin) else np.zeros(0, bool)
+        for special in self.codec.specials:
+            alone |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        starts = [np.frombuffer(self.codec.encode(texts[at].as_py() if whole else distinct[first]), "<u4")
+                  for at, (whole, first) in enumerate(zip(alone.tolist(), code[begin].tolist()))]
+        code = number[code]
+        parted = np.diff(begin, append=len(code))
+        code[np.repeat(alone, parted)] = len(distinct)  # has no ids
+        code[begin] = len(distinct) + 1 + np.arange(len(begin))
+        sizes = np.concatenate([n_ids[place], [0], list(map(len, starts))]).astype(np.int64)
+        joined = gathered(np.concatenate([ids, *starts]), sizes, code)
+        return joined, np.add.reduceat(sizes[code], begin) if len(begin) else begin
 
 
 @functools.lru_cache(maxsize=4)
 def encoder_for(path: str) -> BatchEncoder:
     """One encoder for each worker process and vocabulary file."""
     return BatchEncoder(codec_for(path))
+
+
+def blocks(texts: pa.Array) -> list[pa.Array]:
+    """The texts of an Arrow batch in blocks of about ``BLOCK_BYTES``."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]

@@ -100,4 +100,4 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 tokens."""
     return pack_documents(read(spark, folder, "documents"), tokenizer_file(BYTE_BPE)).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

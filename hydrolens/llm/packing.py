@@ -10,15 +10,14 @@ slot with its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
-import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolens.llm.batch_encoding import encoder_for
-from hydrolens.llm.token_counts import blocks
+from hydrolens.llm.batch_encoding import blocks, encoder_for
 from hydrolens.sources import fresh_table_path, write_table
 
 SEQUENCE_TOKENS = 2_048
@@ -26,31 +25,39 @@ END_OF_DOCUMENT = 0
 RANK_BLOCK_TOKENS = 8_000_000
 
 
+def cut_pieces(ids: np.ndarray, n_ids: np.ndarray, size: int) -> pa.Array:
+    """For each document a list of its pieces (start, ids), from the joined ids of all."""
+    ids = np.insert(ids, np.cumsum(n_ids), END_OF_DOCUMENT).astype("<u4")
+    first = n_ids % size + 1
+    n_pieces = n_ids // size + 1
+    ends = np.append(0, np.cumsum(n_pieces))
+    piece = np.arange(ends[-1]) - np.repeat(ends[:-1], n_pieces)
+    start = np.where(piece == 0, 0, np.repeat(first, n_pieces) + (piece - 1) * size)
+    length = np.where(piece == 0, np.repeat(first, n_pieces), size)
+    data = pa.Array.from_buffers(pa.binary(), len(piece), [
+        None, pa.py_buffer(np.append(0, 4 * np.cumsum(length)).astype(np.int32)), pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.StructArray.from_arrays([pa.array(start, pa.int64()), data], names=["start", "ids"]))
+
+
 def encoded_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The documents' token ids in pieces of at most ``size``: doc_id, piece, start, length, ids.
+    """The documents' token ids in pieces of at most ``size``: doc_id, piece, start, length, ids, ids_crc32.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  A document ends with
     the id 0; a null or empty text has only that.  Only documents longer than
     ``size`` are cut, and what is over goes into their first piece.
     """
-    end = struct.pack("<I", END_OF_DOCUMENT)
 
     @F.arrow_udf("array<struct<start:long,ids:binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(tokenizer)
         for batch in batches:
-            ends, starts, pieces = [0], [], []
-            for ids in (ids + end for block in blocks(batch) for ids in encoder.encode(block)):
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
-                starts += cuts[:-1]
-                pieces += [ids[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
-                ends.append(len(starts))
-            rows = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())], names=["start", "ids"])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+            for block in blocks(batch):
+                yield cut_pieces(*encoder.encode(block), size)
 
     return (documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "p"))
-            .select("doc_id", "piece", "p.start", (F.octet_length("p.ids") / 4).cast("long").alias("length"), "p.ids"))
+            .select("doc_id", "piece", "p.start", (F.octet_length("p.ids") / 4).cast("long").alias("length"), "p.ids",
+                    F.crc32("p.ids").alias("ids_crc32")))
 
 
 def plan_slots(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -91,7 +98,7 @@ def ranked(pieces: DataFrame) -> DataFrame:
     A length is dealt over blocks of bounded size; ranks count on from
     block to block, so no task has to hold all pieces of a frequent length.
     """
-    identity = ["doc_id", "piece", "start", "ids"]
+    identity = ["doc_id", "piece", "start", "ids_crc32"]
     n_blocks = pieces.groupBy("length").agg(
         F.ceil(F.sum("length") / RANK_BLOCK_TOKENS).cast("int").alias("n_blocks"))
     dealt = pieces.join(F.broadcast(n_blocks), "length").withColumn(
@@ -121,7 +128,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TO
         "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, place long"))
     at = F.col("rank") - F.col("first_rank")
     return (ranked(pieces).join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
-            .select("doc_id", "piece", "start", "length", "ids",
+            .select("doc_id", "piece", "start", "length", "ids", "ids_crc32",
                     (F.col("first_sequence") + F.floor(at / F.col("per_sequence"))).alias("sequence_id"),
                     (F.col("place") + at % F.col("per_sequence") * F.col("length")).alias("offset")))
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,9 +81,11 @@ def test_batches_give_the_ids_of_the_codec():
     codec, rng = codec_for(PATH), random.Random(5)
     parts = [" ", " ", "a", "it's", "the", "\n", "\t", "é", "\x85", "\x1c", "7", "!", "<|endoftext|>", "日", "überall", "x" * 60]
     texts = [None, *("".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(5_000))]
-    encoder = BatchEncoder(codec)
-    assert encoder.encode(texts[:100]) + encoder.encode(texts[100:]) == list(map(codec.encode, texts))
-    assert encoder.encode([]) == []
+    texts += ["xy" * 400, "word " * 3]
+    for rows in (texts, [], [None], [""], ["a b"]):
+        ids, n_ids = BatchEncoder(codec).encode(pa.array(rows, pa.string()))
+        assert ids.astype("<u4").tobytes() == b"".join(map(codec.encode, rows))
+        assert list(n_ids) == [len(codec.encode(text)) // 4 for text in rows]
 
 
 def test_plan_fills_every_rank_once_and_no_sequence_too_far():
