@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
 
+# The JSON reader's own limit is 20 million characters in a text.
+JSON_OPTIONS = {"maxStringLen": str(2 ** 31 - 1)}
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -59,14 +61,19 @@ def fingerprint(record: Column) -> Column:
     A list's paths are those of all its elements together, so a field that is
     missing from some of them still counts; fields that no layout knows do not.
     """
-    value = F.try_parse_json(record)
-    found = []
-    for path in sorted({path for layout in LAYOUTS for path in layout.paths}):
-        outer, _, field = path.partition("[].")
-        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{outer}", "variant"))
-        has = kind.rlike(rf"^ARRAY<OBJECT<(?:.*, )?`?{field}`?: ") if field else kind.isNotNull()
-        found.append(F.when(has, F.lit(path)))
-    return F.sha2(F.concat_ws("\n", *found), 256)
+    fields = F.from_json(record, "map<string,string>", JSON_OPTIONS)
+
+    def paths(fields: Column) -> Column:
+        found = []
+        for path in sorted({path for layout in LAYOUTS for path in layout.paths}):
+            outer, _, field = path.partition("[].")
+            has = F.array_contains(F.map_keys(fields), outer)
+            if field:
+                elements = F.from_json(fields[outer], "array<map<string,string>>", JSON_OPTIONS)
+                has = has & F.exists(elements, lambda e: F.array_contains(F.map_keys(e), field))
+            found.append(F.when(has, F.lit(path)))
+        return F.sha2(F.concat_ws("\n", *found), 256)
+    return F.transform(F.array(fields), paths)[0]
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
@@ -75,9 +82,9 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     Missing roles and texts become empty.  Records that are null, are not valid
     JSON or have no known layout get null turns.  A column ``turns`` is replaced.
     """
-    turns = F.lit(None).cast(TURNS)
+    turns, options = F.lit(None).cast(TURNS), ", ".join(f"'{name}', '{value}'" for name, value in JSON_OPTIONS.items())
     for layout in LAYOUTS:
-        read = F.expr(f"transform(array(from_json(`{record}`, '{layout.schema}')), r -> {layout.turns})[0]")
+        read = F.expr(f"transform(array(from_json(`{record}`, '{layout.schema}', map({options}))), r -> {layout.turns})[0]")
         turns = F.when(F.col("_layout") == layout.fingerprint, read).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))

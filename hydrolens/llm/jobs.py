@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,21 @@ from hydrolens.llm.toxicity import fit_severity, score_toxicity
 BYTE_BPE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
-# Whoever runs this on real data passes a secret of their own to replace_personal_data.
-SURROGATE_KEY = "hydrolens"
+SURROGATE_KEY = "spark.hydrolens.surrogateKey"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret of the session's setting ``spark.hydrolens.surrogateKey``, for surrogates that stay the same between runs.
+
+    Without it each run has a random key that is kept nowhere, so that nobody can undo its surrogates.
+    """
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     tokenizer = tokenizer_file(BYTE_BPE)
@@ -40,7 +49,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data, and how many there are."""
-    return replace_personal_data(read(spark, folder, "documents"), SURROGATE_KEY).select(
+    return replace_personal_data(read(spark, folder, "documents"), surrogate_key(spark)).select(
         "doc_id", "text", "n_entities", "n_clashes")
 
 

@@ -3,8 +3,10 @@
 Only Spark's own functions are used.  Entities are found with one pattern and
 replaced in place, without a shuffle: a surrogate depends on the key and the
 entity alone, so an entity has the same one in all documents, and as the map is
-one to one, different entities stay different.  Each text is still checked for
-clashes, which are counted.  The parts of the names found in a text are also
+one to one, different entities stay different.  Where new letters would give one
+of the listed names, they are replaced again until they do not, so that unlisted
+and listed names stay apart as well.  Each text is still checked for clashes,
+which are counted.  The parts of the names found in a text are also
 replaced where they stand alone in it, each by the surrogate it has in the name.
 """
 
@@ -30,6 +32,11 @@ GIVEN_NAMES = {
 }
 TITLES = "Mr Mrs Ms Miss Mister Dr Prof Herr Frau Señor Señora Sr Sra Monsieur Madame Mme".split()
 
+# What follows a given name in the names of places and institutions.
+PLACES = ("Airport Avenue Bay Beach Bridge Castle Cathedral Church City College County Court Drive Falls Gardens Hall Harbor "
+          "Harbour Hospital Hotel Institute International Island Lake Lane Library Museum Park Place River Road School Square "
+          "Station Street Tower University").split()
+
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _NAME = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))*+"
 # Words that follow a name in headlines and are not taken for a part of it elsewhere in the text.
@@ -37,6 +44,8 @@ _NO_NAMES = "A And As At By For From Has He His Her I In Is It Of On Or Says She
 # Letters and digits of scripts that put spaces between words; in others an entity may touch the words around it.
 _SPACED = (r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
            r"\p{IsMyanmar}ー]]")
+# A mailbox in such a script has no certain beginning, so the letters before the sign are all taken for it.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ー]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Numbers without a country code: an area code with its leading 0 and the rest in common groups, a
@@ -52,16 +61,17 @@ _NATIONAL = (r"(?<!\d[.,/-])(?:"
 
 # Tried in this order where a word, number or sign begins.
 PATTERNS = {
-    "email": rf"(?<![._%+-])(?:{_SPACED}|[._%+-])++@(?:{_SPACED}|-)++(?:\.(?:{_SPACED}|-)++)+",
-    "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "email": rf"(?<![._%+-])(?:(?:{_SPACED}|[._%+-])++|{_UNSPACED}{{1,16}}+)@(?:{_SPACED}|-)++(?:\.(?:{_SPACED}|-)++)+",
+    "ip": rf"(?<!\d\.)(?<!(?i:version|release|build)[ :]{{1,2}}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" rf"(?!{_SPACED})",
-    "secret": r"[0-9A-Fa-f]{32,128}+" rf"(?!{_SPACED})",
+    "secret": r"(?=[A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,}+" rf"(?!{_SPACED})",
     "card": r"(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d [2-9]\d\d \d{4}"
              rf"|{_NATIONAL})(?!\d)",
     "social security": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?:(?:{'|'.join(TITLES)})\b\.? {_NAME}(?: {_NAME})?|(?:{_NAMES}) {_NAME})",
+    "name": rf"(?:(?:{'|'.join(TITLES)})\b\.? {_NAME}(?: {_NAME})?"
+            rf"|(?:{_NAMES}) (?!(?:{'|'.join(PLACES)})(?!\p{{L}})){_NAME})",
 }
 ANY = rf"(?<!{_SPACED})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
@@ -123,10 +133,17 @@ def _address(entity: Column, key: Column) -> Column:
         F.instr(F.lit(BYTES), c) - 1).cast("string")), ".")
 
 
+def _new_letters(part: Column, key: Column) -> Column:
+    """The surrogate of a name that is not listed, taken again for as long as it is a listed one."""
+    listed = TITLES + [name for names in GIVEN_NAMES.values() for name in names.split()]
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(listed))), part, lambda name, step: F.when(
+        (step == 0) | name.isin(listed), surrogate(name, key, WORDS)).otherwise(name))
+
+
 def _person(entity: Column, key: Column) -> Column:
     """Titles stay, known given names become others of their gender and script, other names get new letters."""
     def word(part: Column) -> Column:
-        out = surrogate(part, key, WORDS)
+        out = _new_letters(part, key)
         for group, names in GIVEN_NAMES.items():
             row = F.array(*map(F.lit, names.split()))
             size = len(names.split())

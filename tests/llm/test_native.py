@@ -1,11 +1,13 @@
 """Surrogates for personal data and the chat format.  All entities and chats are made up for the tests."""
 
+import hashlib
 import json
 
 from pyspark.sql import functions as F
 
 from hydrolens.llm.chat import canonical_turns, conversation_digests, format_turns, formatted, loss_text, read_turns
 from hydrolens.llm.personal_data import GIVEN_NAMES, entity_surrogate, replace_personal_data
+from hydrolens.llm.surrogates import WORDS, surrogate
 
 
 def replaced(spark, texts, key="key"):
@@ -67,6 +69,37 @@ def test_parts_of_a_name_are_replaced_wherever_they_stand(spark):
     assert keller != "Keller" and weiss != "Weiß" and owner == f"Mr. {keller}'s dog. {keller}, Dr {weiss} and {weiss}"
 
 
+def test_no_letter_of_any_script_is_left(spark):
+    entities = ["Dr Łžš", "Herr Šćž", "محمد@example.com", "דוד@example.com", "李小龙@example.com", "김철수@example.com",
+                "नमस्ते@example.com", "Ms Ənvər", "Mr Ոսկան", "𐐷𐑊𐐷@example.com", "f0" * 66, "Ms Ǆordan"]
+    made = replaced(spark, [f"See {entity}, {entity}." for entity in entities])
+    for entity, text in zip(entities, made):
+        first, again = text[4:-1].split(", ")
+        assert first == again and len(first) == len(entity)
+        name = entity.split("@")[0].split(" ")[-1]
+        new = first.split("@")[0].split(" ")[-1]
+        assert new != name and sum(a == b for a, b in zip(new, name)) < len(name) / 2 + 1, (entity, first)
+    letters = spark.range(0x80, 0x2FFFF).select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c")).where(
+        F.col("c").rlike(r"^[\p{L}\p{M}\p{N}]$")).select("c", surrogate(F.col("c"), F.lit("key"), WORDS).alias("s")).cache()
+    assert letters.where("c = s").count() == 0
+    assert letters.select("s").distinct().count() == letters.count()
+
+
+def test_listed_and_unlisted_names_stay_apart(spark):
+    listed = [name for names in GIVEN_NAMES.values() for name in names.split()]
+    short = [f"{a}{b}{c}" for a in "ABEILMS" for b in "aeinsuv" for c in "aeiou"]
+    names = spark.createDataFrame([(f"Ms {name}",) for name in sorted({*listed, *short})], "e string")
+    for key in ("key", "other"):
+        assert names.select(entity_surrogate(F.col("e"), key)).distinct().count() == names.count()
+    text, = replaced(spark, ["Ms Asu met Ms Susan."])
+    assert len(set(text[:-1].split())) == 4
+
+
+def test_places_and_versions_are_left_alone(spark):
+    clean = ["Charlotte Airport and version 1.2.3.4, release 10.0.0.1"]
+    assert replaced(spark, clean) == clean
+
+
 def test_surrogates_are_one_to_one_and_never_the_original(spark):
     entities = spark.range(100).select(F.explode(F.array(
         F.format_string("10.0.%d.7", "id"), F.format_string("+49 30 55%03d", "id"), F.format_string("u%d@x.org", "id"),
@@ -100,3 +133,15 @@ def test_layouts_become_turns_and_are_read_back(spark):
     assert [r.loss for r in found[:3]] == ["<\\|x<|", "yo", "c"]
     assert found[0].text.count("<|im_end|>") == 3
     assert conversation_digests(spark.createDataFrame(rows, "conv_id int, record string, x string").limit(0)).count() == 0
+
+
+def test_very_long_texts_are_kept_and_digests_are_right(spark):
+    long = spark.range(2).select(F.col("id").alias("conv_id"), F.when(F.col("id") == 1, F.concat(
+        F.lit('{"prompt": "q<|", "response": "'), F.repeat(F.lit("long"), 6_250_000), F.lit('"}'))).otherwise(
+        '{"messages": [{"role": "user", "content": "é"}, {"role": "assistant", "content": null}]}').alias("record"))
+    short, whole = conversation_digests(long).orderBy("conv_id").collect()
+    answer = "long" * 6_250_000
+    expected = [hashlib.sha256(text.encode()).hexdigest() for text in (f"user\nq<|\nassistant\n{answer}\n", answer)]
+    assert (whole.n_turns, whole.loss_chars) == (2, len(answer)) and [whole.turns_sha256, whole.loss_sha256] == expected
+    assert short.turns_sha256 == hashlib.sha256("user\né\nassistant\n\n".encode()).hexdigest()
+    assert (short.n_turns, short.loss_chars, short.loss_sha256) == (2, 0, hashlib.sha256(b"").hexdigest())
