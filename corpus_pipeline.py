@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrolens.llm.bpe import encode_texts
 from hydrolens.llm.columns import tokenizer_file
 from hydrolens.llm.decontamination import drop_leaks
-from hydrolens.llm.jobs import BYTE_BPE, SURROGATE_KEY, read
+from hydrolens.llm.jobs import BYTE_BPE, read, surrogate_key
 from hydrolens.llm.near_duplicates import keep_one_per_class
 from hydrolens.llm.personal_data import replace_personal_data
 from hydrolens.llm.quality_classifier import keep_good
@@ -39,7 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def anonymised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return replace_personal_data(docs, SURROGATE_KEY).select(docs.columns)
+    return replace_personal_data(docs, surrogate_key(spark)).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
