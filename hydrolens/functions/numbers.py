@@ -14,8 +14,10 @@ def parse_decimal_text(c: Column | str) -> Column:
 
     White space around the number is ignored.  ``NaN``, ``inf``, ``1d``,
     ``n/a``, ``-`` and empty cells are NULL; a plain cast would turn ``NaN``
-    into a NaN that sorts above every number and ``1d`` into 1.0.
+    into a NaN that sorts above every number and ``1d`` into 1.0.  So are
+    numbers beyond the range of a double, which would be infinite.
     """
     col = F.col(c) if isinstance(c, str) else c
     t = F.regexp_replace(col, r"^\s+|\s+$", "")
-    return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double"))
+    number = t.cast("double")
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(number) < float("inf")), number)

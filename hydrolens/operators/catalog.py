@@ -2,7 +2,7 @@
 
 * :func:`column_examples` finds the few smallest distinct values of every
   column in one scan per table: each task keeps only the ``n`` smallest
-  distinct values per column of its partition (pandas inside the task),
+  distinct values per column of its partition (Arrow inside the task),
   and the per-partition survivors (``n`` per column per task) are merged.
 * :func:`catalog_documents` turns table schemas, notes and examples into one
   text document per table and per column.
@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -39,7 +40,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 LABELS = r"(?m)^(Dataset|Description|Columns|Column|Note|Examples):"
 
 _LOCAL_SCHEMA = StructType([
-    StructField("column", StringType()), StructField("num", DoubleType()),
+    StructField("column", StringType()), StructField("whole", LongType()), StructField("num", DoubleType()),
     StructField("txt", StringType()), StructField("ts", TimestampNTZType()),
 ])
 
@@ -54,35 +55,34 @@ def _kind(dt) -> str:
     return "txt"
 
 
+def plain_decimal(value: float) -> str:
+    """The shortest digits that give the number, without exponent and with at least one after the point."""
+    text = f"{Decimal(repr(value)):f}"
+    return text if "." in text or value - value != 0 else text + ".0"
+
+
 def _smallest_per_partition(kinds: dict[str, str], n: int):
     """Per task: the ``n`` smallest distinct non-null values of every column."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep: dict[str, list] = {c: [] for c in kinds}
-        for pdf in batches:
+        for batch in batches:
             for c in kinds:
-                vals = pdf[c].dropna().unique().tolist()
+                vals = [v for v in batch.column(c).unique().to_pylist() if v is not None and v == v]
                 keep[c] = heapq.nsmallest(n, set(keep[c]).union(vals))
-        rows = []
-        for c, vals in keep.items():
-            k = kinds[c]
-            for v in vals:
-                rows.append({"column": c,
-                             "num": float(v) if k in ("int", "num") else None,
-                             "txt": v if k == "txt" else None,
-                             "ts": v if k == "ts" else None})
-        yield pd.DataFrame(rows, columns=["column", "num", "txt", "ts"])
+        rows = [{"column": c, "whole": v if kinds[c] == "int" else None,
+                 "num": float(v) if kinds[c] == "num" else None,
+                 "txt": v if kinds[c] == "txt" else plain_decimal(float(v)) if kinds[c] == "num" else None,
+                 "ts": v if kinds[c] == "ts" else None} for c, vals in keep.items() for v in vals]
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("column", pa.string()), ("whole", pa.int64()), ("num", pa.float64()), ("txt", pa.string()),
+            ("ts", pa.timestamp("us"))]))
     return run
 
 
 def format_value(kind: str) -> Column:
     """Example value as text: plain decimals, plain integers, second-precision times."""
     if kind == "int":
-        return F.col("num").cast("long").cast("string")
-    if kind == "num":
-        dec = F.coalesce(F.col("num").try_cast("decimal(38,12)").cast("string"),
-                         F.col("num").cast("string"))
-        stripped = F.regexp_replace(dec, r"(\.[0-9]*?)0+$", "$1")
-        return F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
+        return F.col("whole").cast("string")
     if kind == "ts":
         frac = F.date_format("ts", "SSSSSS")
         base = F.date_format("ts", "yyyy-MM-dd HH:mm:ss")
@@ -95,11 +95,11 @@ def column_examples(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
     parts = []
     for name, df in tables.items():
         kinds = {f.name: _kind(f.dataType) for f in df.schema.fields}
-        local = df.mapInPandas(_smallest_per_partition(kinds, n), _LOCAL_SCHEMA)
+        local = df.mapInArrow(_smallest_per_partition(kinds, n), _LOCAL_SCHEMA)
         kind_map = F.create_map(*[x for c, k in kinds.items() for x in (F.lit(c), F.lit(k))])
-        merged = local.dropDuplicates(["column", "num", "txt", "ts"]).withColumn(
+        merged = local.dropDuplicates(["column", "whole", "num", "txt", "ts"]).withColumn(
             "_kind", kind_map[F.col("column")])
-        w = Window.partitionBy("column").orderBy("num", "txt", "ts")
+        w = Window.partitionBy("column").orderBy("whole", "num", "txt", "ts")
         top = merged.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
         value = F.coalesce(*[F.when(F.col("_kind") == k, format_value(k))
                              for k in ("int", "num", "ts", "txt")])

@@ -7,9 +7,12 @@ over the raw tables; the test-suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolens.operators import arrears
 from hydrolens.operators import finance as fin
 from hydrolens.plans import tables as t
 from hydrolens.sources.clean_sql import with_clean
@@ -297,3 +300,22 @@ UNIT_COST_AVERAGES_SQL = with_clean(_UNIT_COSTS_CTE + """
 SELECT avg(cost_per_customer) AS avg_cost_per_customer, avg(cost_per_km) AS avg_cost_per_km,
        avg(revenue_per_staff) AS avg_revenue_per_staff FROM kept""")
 
+
+def customer_arrears(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """What each customer owes at the end of 2024, by age of the unpaid bills."""
+    return arrears.customer_arrears(t.billing(spark, root), as_of)
+
+
+CUSTOMER_ARREARS_SQL = with_clean(""",
+b AS (SELECT customer_id, date_diff('day', CAST(date AS DATE), DATE '2024-12-31') AS age,
+             CAST(greatest(coalesce(billed, 0), 0) + greatest(-coalesce(paid, 0), 0) AS DECIMAL(30, 6)) AS charge,
+             CAST(greatest(coalesce(paid, 0), 0) + greatest(-coalesce(billed, 0), 0) AS DECIMAL(30, 6)) AS credit
+      FROM clean_billing WHERE date <= DATE '2024-12-31'),
+s AS (SELECT customer_id, sum(credit) AS c, sum(CASE WHEN age > 90 THEN charge ELSE 0 END) AS a,
+             sum(CASE WHEN age > 60 THEN charge ELSE 0 END) AS a2, sum(CASE WHEN age > 30 THEN charge ELSE 0 END) AS a3,
+             sum(charge) AS a4 FROM b GROUP BY 1),
+d AS (SELECT customer_id, greatest(a - c, 0) AS d1, greatest(a2 - c, 0) AS d2, greatest(a3 - c, 0) AS d3,
+             greatest(a4 - c, 0) AS d4, greatest(c - a4, 0) AS credit_left FROM s)
+SELECT customer_id, round(CAST(d4 AS DOUBLE), 2) AS outstanding, round(CAST(d4 - d3 AS DOUBLE), 2) AS due_0_30,
+       round(CAST(d3 - d2 AS DOUBLE), 2) AS due_31_60, round(CAST(d2 - d1 AS DOUBLE), 2) AS due_61_90,
+       round(CAST(d1 AS DOUBLE), 2) AS due_over_90, round(CAST(credit_left AS DOUBLE), 2) AS credit_left FROM d""")

@@ -13,10 +13,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hydrolens.sources import output_root
+from hydrolens.operators.operations import monthly_nrw
+from hydrolens.plans import tables
+from hydrolens.sources import output_root, table_path, write_table
 from hydrolens.sources.clean_sql import with_clean
-from hydrolens.streaming import corrections, totals
+from hydrolens.streaming import corrections, exports, totals
 
 
 def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
@@ -72,6 +75,36 @@ def upsert_billing_corrections(spark: SparkSession, root: str, state_dir: str |
     return corrections.read_current(spark, log)
 
 
+def _export_tables(spark: SparkSession, root: str, state_dir: str | None) -> tuple[str, dict[str, DataFrame]]:
+    base = state_dir or os.path.join(output_root(spark), "streams", f"exports-{uuid.uuid4().hex[:12]}")
+    landing = os.path.join(base, "landing")
+    exports.land_files(spark.read.schema(exports.FILES_SCHEMA).parquet(table_path(root, "export_files")), landing)
+    return base, exports.take_in(spark, landing, os.path.join(base, "tables"))
+
+
+def load_export_files(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """All bills and production logs of the folder's CSV exports, taken in as a stream."""
+    _, loaded = _export_tables(spark, root, state_dir)
+    return loaded["billing"].unionByName(loaded["production"])
+
+
+def refresh_monthly_nrw(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The monthly NRW series after newly arrived export files, beside its values before them."""
+    base, loaded = _export_tables(spark, root, state_dir)
+    stored = {"billing": tables.billing(spark, root), "production": tables.production(spark, root)}
+    revised = monthly_nrw(*(stored[name].unionByName(loaded[name], allowMissingColumns=True)
+                            for name in ("production", "billing")))
+    before = monthly_nrw(stored["production"], stored["billing"]).select(
+        "country", "month_start", F.col("nrw_pct").alias("nrw_pct_before"))
+    new = loaded["billing"].select("country", "month_start").unionAll(loaded["production"].select("country", "month_start"))
+    series = (revised.drop("year", "month").join(before, ["country", "month_start"], "left")
+              .join(new.groupBy("country", "month_start").agg(F.count("*").alias("new_records")), ["country", "month_start"], "left")
+              .fillna(0, ["new_records"]))
+    path = os.path.join(base, f"monthly_nrw-{uuid.uuid4().hex[:12]}")
+    write_table(series, path)
+    return spark.read.parquet(path)
+
+
 STREAM_MONTHLY_NRW_SQL = with_clean(""",
 mp AS (SELECT country, month_start, coalesce(sum(production_m3), 0) AS production_m3,
               avg(service_hours) AS avg_service_hours

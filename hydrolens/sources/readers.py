@@ -87,15 +87,26 @@ def read_table(spark: SparkSession, path: str, columns: list[str], schema=None)
     return reader.parquet(path).select(*columns)
 
 
+def paths_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files that ``paths`` and globs stand for, grouped by their first line."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"),
+                                          "_metadata.file_block_start").where("file_block_start = 0")
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("path").agg(F.min_by("value", "at").alias("header")).orderBy("path").collect():
+        found.setdefault(row["header"], []).append(row["path"])
+    return found
+
+
 def read_csv_export(spark: SparkSession, paths: Iterable[str], name: str) -> DataFrame:
     """Read CSV exports of one table, aligning columns by header name.
 
-    Each file is read with its own header (one scan per file), so files whose
-    columns are in a different order, or lack a column, line up by name
-    instead of by position; the union is then typed to the declared schema:
-    numbers only when the text is a plain decimal, timestamps by
-    ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``, everything else as text.  Raises
-    ``FileNotFoundError`` when no file is given or none exists.
+    ``paths`` are files, folders or globs.  Files are read with their own
+    header (one scan for all files with the same), so files whose columns are
+    in a different order, or lack a column, line up by name instead of by
+    position; quoted cells may hold line breaks and doubled quotes.  The union
+    is then typed to the declared schema: numbers only when the text is a plain
+    decimal, timestamps by ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``, everything else as
+    text.  Raises ``FileNotFoundError`` when no file is given or none exists.
     """
     from hydrolens.functions import parse_decimal_text
     from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampNTZType
@@ -104,15 +115,16 @@ def read_csv_export(spark: SparkSession, paths: Iterable[str], name: str) -> Dat
     if not paths:
         raise FileNotFoundError(f"no {name} export files given")
     schema = RAW_SCHEMAS[name]
-    frames = []
-    for p in paths:
-        try:
-            frames.append(spark.read.option("header", True).option("inferSchema", False)
-                          .option("nullValue", None).csv(p))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                raise FileNotFoundError(f"no {name} export file found at {p}") from exc
-            raise
+    try:
+        groups = paths_by_header(spark, paths)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise FileNotFoundError(f"no {name} export file found at {paths}") from exc
+        raise
+    if not groups:
+        raise FileNotFoundError(f"only empty {name} export files at {paths}")
+    frames = [spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+              .option("escape", '"').csv(files) for files in groups.values()]
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f, allowMissingColumns=True)
