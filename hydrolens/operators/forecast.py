@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # z-score of the 90th percentile of the standard normal: an 80% central band.
 Z_80 = 1.2816
-# A season has an effect for each month of the year; with one slope more, it takes 13 points.
+# A season has an effect for each month of the year.  It takes two of each, else there is no error left to judge it by.
 MONTHS = 12
 
 
@@ -39,7 +39,7 @@ def fit_trend_season(history: DataFrame, key: list[str], ds: str = "ds",
         F.count(F.lit(1)).alias("_n"), F.countDistinct("_m").alias("_months"),
         F.avg("_t").alias("_tbar"), F.avg("_y").alias("_ybar"), F.max("_ds").alias("_last"))
     series = series.withColumn(
-        "_seasonal", (F.col("_n") > MONTHS) & (F.col("_months") == MONTHS))
+        "_seasonal", (F.col("_n") >= 2 * MONTHS) & (F.col("_months") == MONTHS))
     monthly = h.groupBy(*key, "_m").agg(F.avg("_t").alias("_tm"), F.avg("_y").alias("_ym"))
     j = h.join(series, key).join(monthly, key + ["_m"])
     dt = F.col("_t") - F.when(F.col("_seasonal"), F.col("_tm")).otherwise(F.col("_tbar"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolens.operators import alert_episodes as episodes
+from hydrolens.operators import any_scope
 from hydrolens.operators import executive as ex
 from hydrolens.plans import tables as t
-from hydrolens.sources import read_raw
+from hydrolens.sources import fresh_table_path, read_raw, write_table
 from hydrolens.sources.clean_sql import title_case_sql, with_clean
 
 
@@ -35,11 +37,34 @@ def scorecard_by_country_year(spark: SparkSession, root: str) -> DataFrame:
     return ex.executive_scorecard(*_inputs(spark, root, True), keys=["country", "year"])
 
 
+def scorecard_for_any_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The indicators and exact number of customers of every country, and of all, over every range of years."""
+    inputs = _inputs(spark, root, True)
+    stored = []
+    for name, table in (("scope-sums", ex.combine_partials(ex.scorecard_partials(*inputs, keys=["country", "year"]), ["country", "year"])),
+                        ("scope-customers", any_scope.customer_patterns(inputs[0]))):
+        path = fresh_table_path(spark, name)
+        write_table(table, path)
+        stored.append(spark.read.parquet(path))
+    return any_scope.scorecards(*stored, any_scope.all_scopes(stored[0]))
+
+
 def alerts_by_country_year(spark: SparkSession, root: str) -> DataFrame:
     """The eight alert rules applied to every country and year."""
     return ex.priority_alerts(scorecard_by_country_year(spark, root), ["country", "year"])
 
 
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each alert on finance and service began, how long it lasted and how bad it got, per country."""
+    month = "month_start"
+    billing, *services = [t.billing(spark, root), t.fin_service(spark, root), t.water_service(spark, root), t.s_service(spark, root)]
+    # The access tables are yearly and have no part in the monthly indicators.
+    access = [table(spark, root).where("false").withColumn(month, F.lit(None).cast("date")) for table in (t.water_access, t.s_access)]
+    partials = ex.scorecard_partials(billing, *[table.withColumn(month, F.trunc("date", "month")) for table in services], *access,
+                                     keys=["country", month])
+    return episodes.alert_episodes(episodes.monthly_indicators(partials))
+
+
 def user_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard each user may see: all countries for admins, theirs otherwise."""
     partials = ex.scorecard_partials(*_inputs(spark, root), keys=["country"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolens.operators import changing_trend
 from hydrolens.operators import operations as ops
 from hydrolens.plans import tables as t
 from hydrolens.sources import fresh_table_path, read_table, write_table
@@ -278,6 +279,11 @@ def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.consumption_forecast(_monthly(spark, root), ["country"], periods=12)
 
 
+def changing_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Billed volume per country forecast 12 months ahead, with a trend that can change direction."""
+    return changing_trend.changing_trend_forecast(_monthly(spark, root))
+
+
 def forecast_fit_errors(spark: SparkSession, root: str) -> DataFrame:
     """In-sample fit of the consumption model per country and history month."""
     from hydrolens.operators import forecast as fc

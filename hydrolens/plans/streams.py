@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators.operations import monthly_nrw
 from hydrolens.plans import tables
-from hydrolens.sources import output_root, table_path, write_table
+from hydrolens.sources import output_root, read_raw, table_path, write_table
 from hydrolens.sources.clean_sql import with_clean
-from hydrolens.streaming import corrections, exports, totals
+from hydrolens.streaming import corrections, current_bills, exports, totals
 
 
 def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
@@ -75,6 +75,19 @@ def upsert_billing_corrections(spark: SparkSession, root: str, state_dir: str |
     return corrections.read_current(spark, log)
 
 
+def current_bills_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The stored table of current bills after merging each year of arrivals as one batch.
+
+    Given the same ``table_dir`` later, it goes on behind the last merged batch.
+    """
+    table = table_dir or os.path.join(output_root(spark), "tables", f"current-bills-{uuid.uuid4().hex[:12]}")
+    bills = read_raw(spark, root, "billing")
+    year = F.year("loaded_at")
+    for row in bills.select(year.alias("year")).distinct().orderBy("year").collect():
+        current_bills.merge_batch(bills.where(year == row["year"]), table, row["year"])
+    return current_bills.read_bills(spark, table)
+
+
 def _export_tables(spark: SparkSession, root: str, state_dir: str | None) -> tuple[str, dict[str, DataFrame]]:
     base = state_dir or os.path.join(output_root(spark), "streams", f"exports-{uuid.uuid4().hex[:12]}")
     landing = os.path.join(base, "landing")
