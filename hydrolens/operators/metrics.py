@@ -39,38 +39,6 @@ def _spec_key() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in _SPEC_FIELDS]))
 
 
-def _compare(x: Column, op: str, v: Column) -> Column:
-    if op == "!=":
-        return x.isNull() | (x != v)
-    return {">": x > v, ">=": x >= v, "<": x < v, "<=": x <= v, "==": x == v}[op]
-
-
-def filter_predicate(df: DataFrame, filters: list[dict] | None,
-                     typed: dict[str, str] | None = None) -> Column:
-    """AND of the filters; unknown columns and operators are skipped.
-
-    Numeric columns compare with the value read as a number; other columns
-    compare as exact text (dates as ``yyyy-MM-dd``).  ``!=`` keeps nulls,
-    the other operators never match a null.  ``typed`` maps a column to an
-    already projected comparable column, when the caller precomputed one.
-    """
-    pred = F.lit(True)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for flt in filters or []:
-        col, op, value = flt.get("column"), flt.get("op"), flt.get("value")
-        if col not in types or op not in COMPARISONS:
-            continue
-        source = F.col(typed[col]) if typed and col in typed else None
-        if isinstance(types[col], NumericType):
-            x = source if source is not None else F.col(col).cast("double")
-            v = F.lit(_as_number(value))
-        else:
-            x = source if source is not None else F.col(col).cast("string")
-            v = F.lit(value).cast("string")
-        pred = pred & F.coalesce(_compare(x, op, v), F.lit(False))
-    return pred
-
-
 def _as_number(value: str | None) -> float | None:
     """A filter value read as a plain decimal number, else None (never matches)."""
     if value is None or not _PLAIN.match(value.strip()):
@@ -78,30 +46,6 @@ def _as_number(value: str | None) -> float | None:
     return float(value.strip())
 
 
-def scope_predicate(df: DataFrame, scope_type: str | None, year: int | None,
-                    start_year: int | None, end_year: int | None,
-                    year_col: str | None = None) -> Column:
-    """Time scope on the table's date (or year) column; other scopes keep all rows."""
-    if year_col is not None:
-        y = F.col(year_col)
-    elif "year" in df.columns and isinstance(df.schema["year"].dataType, NumericType):
-        y = F.col("year")
-    elif "date" in df.columns:
-        y = F.year(F.col("date"))
-    else:
-        return F.lit(True)
-    if scope_type == "year":
-        return F.lit(True) if year is None else F.coalesce(y == year, F.lit(False))
-    if scope_type == "range":
-        pred = F.lit(True)
-        if start_year is not None:
-            pred = pred & F.coalesce(y >= start_year, F.lit(False))
-        if end_year is not None:
-            pred = pred & F.coalesce(y <= end_year, F.lit(False))
-        return pred
-    return F.lit(True)
-
-
 def _numeric_values(df: DataFrame, col: str) -> Column:
     dt = df.schema[col].dataType
     if isinstance(dt, NumericType):
@@ -255,4 +199,3 @@ def compare_metric_pairs(answers: DataFrame) -> DataFrame:
     return (pairs.where(F.col("_k") == 2)
             .select("question_id", "left_name", "right_name", "left_value", "right_value",
                     verdict.alias("verdict")))
-

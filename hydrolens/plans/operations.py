@@ -267,11 +267,6 @@ SELECT country, max(month_start) AS month_start,
 FROM l WHERE rn <= 12 GROUP BY country""")
 
 
-def monthly_series_from_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a monthly NRW series table written by :func:`monthly_nrw`."""
-    return spark.read.parquet(path).select(*MONTHLY_NRW_COLUMNS).where(F.col("country").isNotNull())
-
-
 def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Billed volume per country fitted and forecast 12 months ahead, 80% band."""
     from hydrolens.operators import forecast as fc
