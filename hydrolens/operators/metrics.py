@@ -1,28 +1,34 @@
 """Declarative metric requests: filter a named table, aggregate one column.
 
 A request names a dataset, a column, an aggregate (sum, mean, max, min),
-a list of ``(column, op, value)`` filters and a time scope.  All requests
-against one table are answered by a single scan of that table: each distinct
-request specification becomes a pair of conditional aggregates
-(``agg(when(pred, x))`` and ``count(when(pred, x))``) in one ``agg`` call,
-so Spark combines them map-side and the table is read once however many
-requests there are.  Only the distinct specifications (request metadata,
-not table rows) are brought to the driver to build those expressions.
+a list of ``(column, op, value)`` filters and a time scope.  Every data table
+is read once, however many requests there are: each task tests the distinct
+requests on whole Arrow batches and passes on one row of partial results for
+each, which are then combined.  The requests themselves, a few hundred bytes
+each, are sent to every task; the query plan does not grow with them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from hydrolens.functions import parse_decimal_text
 from hydrolens.functions.numbers import PLAIN_DECIMAL
 
-AGGREGATES = {"sum": F.sum, "mean": F.avg, "max": F.max, "min": F.min}
-COMPARISONS = (">", ">=", "<", "<=", "==", "!=")
+COMPARISONS = {">": pc.greater, ">=": pc.greater_equal, "<": pc.less, "<=": pc.less_equal,
+               "==": pc.equal, "!=": pc.not_equal}
+# Stands for the year of a row in the tests of time scopes; not a column name.
+YEAR = ""
+AGGREGATES = ("sum", "mean", "max", "min")
+PARTIAL = "_spec string, _count long, _sum double, _min double, _max double"
 _PLAIN = re.compile(PLAIN_DECIMAL)
 _SPEC_FIELDS = ["dataset", "column", "agg", "filters", "scope_type", "year", "start_year",
                 "end_year"]
@@ -62,94 +68,75 @@ def _has_year(df: DataFrame) -> bool:
         or "date" in df.columns
 
 
-def _sql_text(value: str | None) -> str:
-    """A Spark SQL string literal (or NULL) for ``value``."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_scope(s, year_col: str | None) -> str:
-    if year_col is None:
-        return "true"
-    if s["scope_type"] == "year" and s["year"] is not None:
-        return f"coalesce({year_col} = {int(s['year'])}, false)"
-    if s["scope_type"] == "range":
-        parts = ["true"]
-        if s["start_year"] is not None:
-            parts.append(f"coalesce({year_col} >= {int(s['start_year'])}, false)")
-        if s["end_year"] is not None:
-            parts.append(f"coalesce({year_col} <= {int(s['end_year'])}, false)")
-        return " AND ".join(parts)
-    return "true"
-
-
-def _sql_filters(filters: list[dict], types: dict, typed: dict[str, str]) -> str:
-    parts = ["true"]
-    for flt in filters:
-        col, op, value = flt.get("column"), flt.get("op"), flt.get("value")
-        if col not in types or op not in COMPARISONS:
-            continue
-        x = typed[col]
-        if isinstance(types[col], NumericType):
-            num = _as_number(value)
-            v = "CAST(NULL AS DOUBLE)" if num is None else f"CAST('{num!r}' AS DOUBLE)"
-        else:
-            v = _sql_text(value)
-        if op == "!=":
-            parts.append(f"coalesce({x} IS NULL OR {x} != {v}, false)")
-        else:
-            parts.append(f"coalesce({x} {'=' if op == '==' else op} {v}, false)")
-    return " AND ".join(parts)
-
-
-_SQL_AGG = {"sum": "sum", "mean": "avg", "max": "max", "min": "min"}
-
-
-def _answer_table(df: DataFrame, group: list) -> DataFrame:
-    """One scan of ``df`` answering every specification in ``group``.
-
-    Typed value columns, comparable filter columns and the year are
-    projected once, each distinct predicate becomes one boolean column, and a
-    single global aggregate combines ``agg(x if p)`` and ``count(x if p)``
-    per specification.  Predicates and aggregates are passed as SQL text so
-    building the plan costs one parse per expression.
+class Condition:
+    """The rows of a table that one request asks for, tested on whole Arrow batches."""
+
+    def __init__(self, spec: Row, types: dict, dated: bool):
+        self.tests = []
+        if dated and spec["scope_type"] == "year" and spec["year"] is not None:
+            self.tests.append((YEAR, "==", int(spec["year"])))
+        if dated and spec["scope_type"] == "range":
+            self.tests += [(YEAR, op, int(bound)) for op, bound in ((">=", spec["start_year"]), ("<=", spec["end_year"]))
+                           if bound is not None]
+        for column, op, value in spec["filters"] or []:
+            if column in types and op in COMPARISONS:
+                self.tests.append((column, op, _as_number(value) if isinstance(types[column], NumericType) else value))
+
+    def mask(self, batch: pa.RecordBatch, known: dict) -> np.ndarray:
+        """True for each row that passes all tests; ``known`` keeps the tests already made on this batch."""
+        passed = np.ones(batch.num_rows, bool)
+        for test in self.tests:
+            if test not in known:
+                known[test] = _passes(batch.column(f"filter {test[0]}"), *test[1:])
+            passed &= known[test]
+        return passed
+
+
+def _passes(cells: pa.Array, op: str, value: float | str | None) -> np.ndarray:
+    """Null cells pass ``!=`` only, and no cell compares with a value that cannot be read."""
+    held = (np.zeros(len(cells), bool) if value is None else
+            COMPARISONS[op](cells, pa.scalar(value, cells.type)).fill_null(False).to_numpy(zero_copy_only=False))
+    return held | cells.is_null().to_numpy(zero_copy_only=False) if op == "!=" else held
+
+
+def _partial_answers(df: DataFrame, specs: list[Row]) -> DataFrame:
+    """For each task and specification: count, sum, least and greatest of the values asked for.
+
+    Only columns that some request names are read.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    value_cols = sorted({s["column"] for s in group})
-    filter_cols = sorted({f["column"] for s in group for f in (s["filters"] or [])
-                          if f["column"] in types})
-    proj = [_numeric_values(df, c).alias(f"_x{i}") for i, c in enumerate(value_cols)]
-    typed = {}
-    for i, c in enumerate(filter_cols):
-        typed[c] = f"_f{i}"
-        proj.append((F.col(c).cast("double") if isinstance(types[c], NumericType)
-                     else F.col(c).cast("string")).alias(f"_f{i}"))
-    year_col = None
-    if _has_year(df):
-        year_col = "_yr"
-        proj.append((F.col("year") if "year" in df.columns
-                     and isinstance(types["year"], NumericType) else F.year(F.col("date")))
-                    .cast("int").alias("_yr"))
-    preds: dict[str, str] = {}
-    pred_sql = []
-    spec_pred = []
-    for s in group:
-        filters = [f.asDict() for f in (s["filters"] or [])]
-        text = f"({_sql_scope(s, year_col)}) AND ({_sql_filters(filters, types, typed)})"
-        if text not in preds:
-            preds[text] = f"_p{len(preds)}"
-            pred_sql.append(f"{text} AS {preds[text]}")
-        spec_pred.append(preds[text])
-    base = df.select(*proj).selectExpr("*", *pred_sql)
-    xcol = {c: f"_x{i}" for i, c in enumerate(value_cols)}
-    aggs, rows = [], []
-    for i, s in enumerate(group):
-        x = f"CASE WHEN {spec_pred[i]} THEN {xcol[s['column']]} END"
-        fn = _SQL_AGG.get(s["agg"], "sum")
-        aggs += [f"CAST({fn}({x}) AS DOUBLE) AS _v{i}", f"count({x}) AS _n{i}"]
-        rows.append(f"named_struct('_spec', {_sql_text(s['_spec'])}, '_value', _v{i}, '_n', _n{i})")
-    return base.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
+    dated = _has_year(df)
+    conditions = [(s["_spec"], s["column"], Condition(s, types, dated)) for s in specs]
+    tested = {test[0] for _, _, condition in conditions for test in condition.tests} - {YEAR}
+    cells = [_numeric_values(df, c).alias(f"value {c}") for c in sorted({c for _, c, _ in conditions})]
+    cells += [F.col(c).cast("double" if isinstance(types[c], NumericType) else "string").alias(f"filter {c}")
+              for c in sorted(tested)]
+    if dated:
+        year = F.col("year") if isinstance(types.get("year"), NumericType) else F.year("date")
+        cells.append(year.cast("int").alias(f"filter {YEAR}"))
+    shared = df.sparkSession.sparkContext.broadcast(conditions)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = shared.value
+        count, total = np.zeros(len(asked), np.int64), np.zeros(len(asked))
+        least, greatest = np.full(len(asked), np.inf), np.full(len(asked), -np.inf)
+        for batch in batches:
+            known, values = {}, {}
+            for i, (_, column, condition) in enumerate(asked):
+                if column not in values:
+                    values[column] = batch.column(f"value {column}").to_numpy(zero_copy_only=False).astype(float)
+                found = values[column][condition.mask(batch, known)]
+                found = found[~np.isnan(found)]
+                if len(found):
+                    count[i] += len(found)
+                    total[i] += found.sum()
+                    least[i], greatest[i] = min(least[i], found.min()), max(greatest[i], found.max())
+        some = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([asked[i][0] for i in some], pa.string()), *map(pa.array, (count[some], total[some], least[some], greatest[some]))],
+            names=["_spec", "_count", "_sum", "_min", "_max"])
+
+    return df.select(*cells).mapInArrow(answer, PARTIAL)
 
 
 def evaluate_metric_requests(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -165,22 +152,22 @@ def evaluate_metric_requests(requests: DataFrame, tables: dict[str, DataFrame])
     for s in specs:
         if s["column"] in tables[s["dataset"]].columns:
             by_dataset.setdefault(s["dataset"], []).append(s)
-    answered = None
+    parts = req.sparkSession.createDataFrame([], PARTIAL)
     for name, group in by_dataset.items():
-        r = _answer_table(tables[name], group)
-        answered = r if answered is None else answered.unionByName(r)
-    if answered is None:
-        answered = req.sparkSession.createDataFrame([], "_spec string, _value double, _n bigint")
+        parts = parts.unionByName(_partial_answers(tables[name], group))
+    answered = parts.groupBy("_spec").agg(F.sum("_count").alias("_n"), F.sum("_sum").alias("sum"),
+                                          F.min("_min").alias("min"), F.max("_max").alias("max"))
     known_cols = F.create_map(*[x for n, df in tables.items()
                                 for x in (F.lit(n), F.array(*[F.lit(c) for c in df.columns]))])
-    out = req.join(answered, "_spec", "left")
+    out = req.join(answered, "_spec", "left").withColumn("mean", F.col("sum") / F.col("_n"))
+    value = F.coalesce(*[F.when(F.col("agg") == agg, F.col(agg)) for agg in AGGREGATES])
     error = (F.when(~F.col("dataset").isin(list(tables)), "unknown dataset")
              .when(~F.array_contains(known_cols[F.col("dataset")], F.col("column")), "unknown column")
              .when(F.coalesce(F.col("_n"), F.lit(0)) == 0, "no data")
-             .when(~F.col("agg").isin(list(AGGREGATES)), "unknown aggregate"))
+             .when(~F.col("agg").isin(*AGGREGATES), "unknown aggregate"))
     return (out.withColumn("error", error)
             .select("question_id", "name", "request_id", "dataset", "column", "agg",
-                    F.when(F.col("error").isNull(), F.col("_value")).alias("value"), "error"))
+                    F.when(F.col("error").isNull(), value).alias("value"), "error"))
 
 
 def compare_metric_pairs(answers: DataFrame) -> DataFrame:

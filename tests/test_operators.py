@@ -234,6 +234,20 @@ def test_metric_requests_match_brute_force(spark):
     assert pairs[1] == "left" and pairs[2] is None and pairs[3] is None
 
 
+def test_thousands_of_metric_requests_share_one_scan(spark):
+    from hydrolens.sources.schemas import METRIC_REQUESTS
+
+    asked = [(i, i, "m", "t", "v", "sum", [{"column": "v", "op": "<=", "value": str(i)}], "all", None, None, None)
+             for i in range(2000)]
+    table = spark.createDataFrame([(float(v),) for v in range(1000)] + [(None,), (float("nan"),)], "v double")
+    answers = metrics.evaluate_metric_requests(spark.createDataFrame(asked, METRIC_REQUESTS), {"t": table})
+    few = metrics.evaluate_metric_requests(spark.createDataFrame(asked[:2], METRIC_REQUESTS), {"t": table})
+    assert {r["question_id"]: r["value"] for r in answers.collect()} == {
+        i: float(sum(range(min(i, 999) + 1))) for i in range(2000)}
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().count("\n") for df in (answers, few)]
+    assert plans[0] == plans[1]
+
+
 def test_current_bills_order_independent(spark):
     ts = dt.datetime
     rows = [("C1", dt.date(2024, 1, 31), "kenya", "z", 1.0, 10.0, 5.0, "a", ts(2024, 2, 1)),
