@@ -1,10 +1,11 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A text is described by how it is written: trigrams of character classes and
-words that repeat the one before.  A singular value decomposition of labelled
-texts turns these counts into short vectors.  The labelled vectors are sent to
-every task, which computes the cosine of each document with all of them in
-blocks and lets the nearest vote, weighted by similarity.
+A text is described by its words and by how it is written: trigrams of
+character classes and words that repeat the one before.  A singular value
+decomposition of labelled texts turns these counts into short vectors.  The
+labelled vectors are sent to every task, which computes the cosine of each
+document with all of them in blocks and lets the nearest vote, weighted by
+similarity.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolens.llm.columns import HELD_OUT_FOLD, fold, per_text
+from hydrolens.llm.shingles import word_hashes
 
 # At most so many labelled texts are used; their vectors take FIT_ROWS * DIMENSIONS * 4 bytes.
 FIT_ROWS = 4_000
-DIMENSIONS = 32
+DIMENSIONS = 64
 NEIGHBOURS = 15
 BLOCK = 1_024
 GOOD = 0.7
@@ -35,18 +37,21 @@ _CLASS[[9, 32]] = 3
 _CLASS[10] = 4
 _CLASS[list(b".,;:'\"-()?")] = 5
 _CLASS[33] = 6
-TERMS = 8 ** 3 + 2
+STYLE_TERMS = 8 ** 3 + 2
+WORD_BITS = 10
+TERMS = STYLE_TERMS + (1 << WORD_BITS)
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """Counts of class trigrams, of words equal to the one before and of other words."""
+    """Counts of class trigrams, of words equal to the one before, of other words, and of words by their hash."""
     text = text or ""
     kinds = _CLASS[np.frombuffer(f"\n{text}\n\n".encode("utf-8", "replace"), np.uint8)]
-    counts = np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=TERMS).astype(np.float32)
+    counts = np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=STYLE_TERMS)
     words = text.split()
     repeats = sum(map(str.__eq__, words, words[1:]))
     counts[-2:] = repeats, len(words) - repeats
-    return counts
+    buckets = (word_hashes(text) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return np.concatenate([counts, np.bincount(buckets, minlength=1 << WORD_BITS)]).astype(np.float32)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -57,14 +62,20 @@ class NeighbourModel:
     """Latent-semantic vectors of labelled texts and the projection that makes them."""
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray):
-        self.weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-        _, _, terms = np.linalg.svd(unit(np.sqrt(counts) * self.weight), full_matrices=False)
-        self.projection = terms[:DIMENSIONS].T.astype(np.float32)
+        self.weight = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+        weighted = self.weighted(counts)
+        # The right singular vectors, largest value first, are the eigenvectors of the terms' products.
+        self.projection = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1][:, :DIMENSIONS]
         self.labels = labels.astype(np.float32)
         self.vectors = self.embed(counts)
 
+    def weighted(self, counts: np.ndarray) -> np.ndarray:
+        """Counts weighted by rarity; style and words weigh the same."""
+        terms = np.sqrt(counts) * self.weight
+        return np.hstack([unit(terms[:, :STYLE_TERMS]), unit(terms[:, STYLE_TERMS:])])
+
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        return unit(unit(np.sqrt(counts) * self.weight).astype(np.float32) @ self.projection)
+        return unit(self.weighted(counts) @ self.projection)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest labelled texts, weighted by cosine similarity."""
@@ -75,13 +86,17 @@ class NeighbourModel:
 
 
 def fit_neighbours(documents: DataFrame, labels: DataFrame) -> NeighbourModel | None:
-    """A model of at most ``FIT_ROWS`` labelled texts outside the held-out fold; None without any."""
+    """A model of at most ``FIT_ROWS`` labelled texts outside the held-out fold; None without any.
+
+    Of several texts with one ``doc_id`` the one with the least counts is learned, the same in each run.
+    """
     chosen = (labels.where((fold(F.col("doc_id")) != HELD_OUT_FOLD) & F.col("quality").isNotNull())
               .groupBy(F.col("doc_id").alias("id")).agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS))
     terms = per_text(lambda: lambda text: (term_counts(text).tobytes(),), {"counts": "binary"})
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-            .select("id", terms("text")["counts"].alias("counts"), "quality").dropDuplicates(["id"]).orderBy("id").collect())
+            .select("id", terms("text")["counts"].alias("counts"), "quality")
+            .groupBy("id", "quality").agg(F.min("counts").alias("counts")).orderBy("id").collect())
     if not rows:
         return None
     counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.float32).reshape(-1, TERMS)

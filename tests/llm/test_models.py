@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.llm import jobs
 from hydrolens.llm.language_id import predict_language
-from hydrolens.llm.quality_classifier import quality_score
+from hydrolens.llm.quality_classifier import fit_neighbours, quality_score
 from hydrolens.llm.quality_rules import judge_quality, text_counts
 from hydrolens.llm.toxicity import score_toxicity
 
@@ -47,6 +47,19 @@ def test_held_out_quality_and_language(spark, folder):
     assert found.where("lang = lang_pred").count() > 0.97 * found.count()
 
 
+def test_quality_of_texts_that_differ_in_words_only(spark):
+    # Made-up sentences: both kinds have words of the same lengths, in the same order of signs.
+    good, bad = ["river", "valve", "meter", "basin"], ["prize", "bonus", "click", "offer"]
+    texts = [" ".join(f"The {words[(i + k) % 4]} and {words[(i * k) % 4]}." for k in range(3 + i % 5))
+             for i in range(60) for words in (good, bad)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("quality"))
+    model = fit_neighbours(docs, labels)
+    asked = spark.createDataFrame([("The basin and valve. The meter and river.",), ("The offer and click. The bonus and prize.",)], "text string")
+    scores = [r[0] for r in asked.select(quality_score(F.col("text"), model, asked)).collect()]
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_toxic_and_odd_texts_are_told_apart(spark, folder):
     labels = jobs.read(spark, folder, "labels")
     toxic = jobs.toxic_documents(spark, folder).withColumnRenamed("toxic", "found").join(labels, "doc_id")
