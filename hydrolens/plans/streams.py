@@ -19,7 +19,7 @@ from hydrolens.operators.operations import monthly_nrw
 from hydrolens.plans import tables
 from hydrolens.sources import output_root, read_raw, table_path, write_table
 from hydrolens.sources.clean_sql import with_clean
-from hydrolens.streaming import corrections, current_bills, exports, totals
+from hydrolens.streaming import current_bills, exports, totals
 
 
 def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
@@ -69,10 +69,9 @@ def stream_monthly_nrw(spark: SparkSession, root: str, state_dir: str | None = N
 
 def upsert_billing_corrections(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current bill per customer and date, latest loaded version winning."""
-    log, ckpt = _dirs(spark, "current_bills", state_dir)
-    q = corrections.corrections_stream(spark, root, log, ckpt, glob="billing.parquet")
-    q.awaitTermination()
-    return corrections.read_current(spark, log)
+    table, ckpt = _dirs(spark, "current_bills", state_dir)
+    current_bills.merge_stream(spark, root, table, ckpt, glob="billing.parquet").awaitTermination()
+    return current_bills.read_bills(spark, table).drop("month_start", "month_batch", "month_writes")
 
 
 def current_bills_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:

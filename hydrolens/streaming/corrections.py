@@ -1,31 +1,20 @@
-"""Current-bill table kept up to date from arriving billing files.
+"""The rule by which one bill per customer and date is current.
 
-Merge-on-read: every micro-batch appends its rows to a log
-(``log/batch=<id>``); the current table keeps, per customer and bill date,
-the greatest row by ``loaded_at`` and then by the other columns (nulls
-lowest).  Because that choice is a maximum, applying batches in any order,
-in any split, or twice gives the same table, and an older ``loaded_at`` can
-never replace a newer one.  The reduction is one hash aggregate with
-map-side combining, keyed by (customer, date).  The streaming checkpoint
-resumes after the last committed batch.
+It is the greatest row by ``loaded_at`` and then by the other columns (nulls
+lowest).  Because that choice is a maximum, applying batches in any order, in
+any split, or twice gives the same table, and an older ``loaded_at`` can never
+replace a newer one.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hydrolens.functions import parse_ymd, title_case
-from hydrolens.sources.schemas import BILLING
 
-CURRENT_COLUMNS = ["customer_id", "date", "country", "zone", "consumption_m3", "billed", "paid",
-                   "source", "loaded_at"]
-# Tie-break order after loaded_at, as the merge rule states.
-_ORDER = ["loaded_at", "billed", "paid", "consumption_m3", "source", "zone", "country"]
+# Of several bills of a customer and date the greatest in this order is current.
+ORDER = ["loaded_at", "billed", "paid", "consumption_m3", "source", "zone", "country"]
 
 
 def bills_with_date(raw: DataFrame) -> DataFrame:
@@ -38,7 +27,7 @@ def bills_with_date(raw: DataFrame) -> DataFrame:
 
 def current_bills(rows: DataFrame) -> DataFrame:
     """One current row per (customer_id, date): the greatest by the merge order."""
-    best = F.max(F.struct(*[F.col(c) for c in _ORDER])).alias("_best")
+    best = F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_best")
     return (rows.groupBy("customer_id", "date").agg(best)
             .select("customer_id", "date", title_case(F.col("_best.country")).alias("country"),
                     F.col("_best.zone").alias("zone"),
@@ -46,29 +35,3 @@ def current_bills(rows: DataFrame) -> DataFrame:
                     F.col("_best.billed").alias("billed"), F.col("_best.paid").alias("paid"),
                     F.col("_best.source").alias("source"),
                     F.col("_best.loaded_at").alias("loaded_at")))
-
-
-def merge_batch(batch: DataFrame, log_dir: str, batch_id: int) -> str:
-    """Append one batch of dated bills to the log; returns the folder written."""
-    path = os.path.join(log_dir, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
-    batch.write.parquet(path)
-    return path
-
-
-def read_current(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current-bill table over everything merged so far."""
-    return current_bills(spark.read.parquet(log_dir).drop("batch", "attempt"))
-
-
-def corrections_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                       glob: str | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Merge every arriving billing file into the current-bill log."""
-    reader = spark.readStream.schema(BILLING)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = bills_with_date(reader.parquet(source_dir))
-    return (rows.writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, bid: merge_batch(df, log_dir, bid))
-            .trigger(availableNow=True).start())

@@ -14,13 +14,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hydrolens.functions import month_start, title_case
 from hydrolens.sources.readers import write_table
-from hydrolens.streaming.corrections import bills_with_date
+from hydrolens.sources.schemas import BILLING
+from hydrolens.streaming.corrections import ORDER, bills_with_date
 
-# Of several bills of a customer and date the greatest in this order is current.
-ORDER = ["loaded_at", "billed", "paid", "consumption_m3", "source", "zone", "country"]
 _LOG_SCHEMA = "batch int, month_start date, folder string"
 _BILLS_SCHEMA = ("customer_id string, date date, loaded_at timestamp_ntz, billed double, paid double, consumption_m3 double, "
                  "source string, zone string, country string")
@@ -70,3 +70,19 @@ def read_bills(spark: SparkSession, table: str) -> DataFrame:
     return (_stored(spark, log).withColumn("month_start", month_start("date")).join(changes, "month_start")
             .select("customer_id", "date", "month_start", title_case("country").alias("country"), "zone", "consumption_m3", "billed",
                     "paid", "source", "loaded_at", "month_batch", "month_writes"))
+
+
+def merge_stream(spark: SparkSession, source_dir: str, table: str, checkpoint_dir: str,
+                 glob: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Merge every billing file that has arrived into the table, each micro-batch as one batch.
+
+    Started again with the same folders, it goes on behind the last merged batch.
+    """
+    reader = spark.readStream.schema(BILLING)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(lambda bills, batch: merge_batch(bills, table, batch))
+            .trigger(availableNow=True).start())

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hydrolens.sources.schemas import BILLING, PRODUCTION
-from hydrolens.streaming import corrections, totals
+from hydrolens.streaming import current_bills, totals
 
 
 def _bill(country, date, billed, paid, m3, loaded):
@@ -87,12 +87,12 @@ def test_current_bill_merge_resumes_and_keeps_newest(spark):
     newer = _bill("kenya", "2023-01-15", 20.0, 20.0, 2.0, ts(2023, 3, 1))
     older = _bill("kenya", "2023-1-15", 10.0, 10.0, 1.0, ts(2023, 2, 1))
     spark.createDataFrame([newer], BILLING).write.parquet(os.path.join(src, "d1"))
-    corrections.corrections_stream(spark, os.path.join(src, "*"), log, ckpt).awaitTermination()
+    current_bills.merge_stream(spark, os.path.join(src, "*"), log, ckpt).awaitTermination()
     # A late-arriving older version must not replace the newer one.
     spark.createDataFrame([older, newer], BILLING).write.parquet(os.path.join(src, "d2"))
-    corrections.corrections_stream(spark, os.path.join(src, "*"), log, ckpt).awaitTermination()
-    cur = corrections.read_current(spark, log).collect()
+    current_bills.merge_stream(spark, os.path.join(src, "*"), log, ckpt).awaitTermination()
+    cur = current_bills.read_bills(spark, log).collect()
     assert len(cur) == 1 and cur[0]["billed"] == 20.0 and cur[0]["country"] == "Kenya"
-    batches = spark.read.parquet(log).select("batch").distinct().count()
+    batches = current_bills.merge_log(spark, log).select("batch").distinct().count()
     assert batches == 2
-    assert corrections.read_current(spark, log).where(F.col("loaded_at") < ts(2023, 3, 1)).count() == 0
+    assert current_bills.read_bills(spark, log).where(F.col("loaded_at") < ts(2023, 3, 1)).count() == 0
