@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators.operations import monthly_nrw
 from hydrolens.plans import tables
-from hydrolens.sources import output_root, read_raw, table_path, write_table
+from hydrolens.sources import output_root, read_raw, table_path, table_pattern, write_table
 from hydrolens.sources.clean_sql import with_clean
 from hydrolens.streaming import current_bills, exports, totals
 
@@ -30,7 +30,7 @@ def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, s
 def stream_billing_monthly(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Monthly billed, paid and consumption totals per country from the billing stream."""
     sink, ckpt = _dirs(spark, "billing_monthly", state_dir)
-    q = totals.billing_monthly_stream(spark, root, sink, ckpt, glob="billing.parquet")
+    q = totals.billing_monthly_stream(spark, table_pattern(root, "billing"), sink, ckpt)
     q.awaitTermination()
     return totals.current_from_changes(spark, sink, ["country", "month_start"],
                                        totals.BILLING_MONTHLY_COLUMNS)
@@ -70,7 +70,7 @@ def stream_monthly_nrw(spark: SparkSession, root: str, state_dir: str | None = N
 def upsert_billing_corrections(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current bill per customer and date, latest loaded version winning."""
     table, ckpt = _dirs(spark, "current_bills", state_dir)
-    current_bills.merge_stream(spark, root, table, ckpt, glob="billing.parquet").awaitTermination()
+    current_bills.merge_stream(spark, table_pattern(root, "billing"), table, ckpt).awaitTermination()
     return current_bills.read_bills(spark, table).drop("month_start", "month_batch", "month_writes")
 
 

@@ -21,6 +21,7 @@ from hydrolens.sources.readers import (
     read_raw,
     read_table,
     table_path,
+    table_pattern,
     write_table,
 )
 from hydrolens.sources.schemas import DATA_TABLES, RAW_SCHEMAS
@@ -30,5 +31,5 @@ __all__ = [
     "clean_fin_service", "clean_national_budget", "clean_production",
     "clean_sanitation_service", "clean_water_service", "fresh_table_path",
     "output_root", "quarantine_billing", "read_csv_export", "quarantine_production", "read_raw",
-    "read_table", "searchable_view", "table_path", "with_calendar", "write_table",
+    "read_table", "searchable_view", "table_path", "table_pattern", "with_calendar", "write_table",
 ]

@@ -72,15 +72,12 @@ def read_bills(spark: SparkSession, table: str) -> DataFrame:
                     "paid", "source", "loaded_at", "month_batch", "month_writes"))
 
 
-def merge_stream(spark: SparkSession, source_dir: str, table: str, checkpoint_dir: str,
-                 glob: str | None = None, max_files: int | None = None) -> StreamingQuery:
+def merge_stream(spark: SparkSession, source_dir: str, table: str, checkpoint_dir: str, max_files: int | None = None) -> StreamingQuery:
     """Merge every billing file that has arrived into the table, each micro-batch as one batch.
 
     Started again with the same folders, it goes on behind the last merged batch.
     """
     reader = spark.readStream.schema(BILLING)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir)

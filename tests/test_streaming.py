@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from hydrolens.plans import streams
 from hydrolens.sources.schemas import BILLING, PRODUCTION
 from hydrolens.streaming import current_bills, totals
 
@@ -96,3 +98,24 @@ def test_current_bill_merge_resumes_and_keeps_newest(spark):
     batches = current_bills.merge_log(spark, log).select("batch").distinct().count()
     assert batches == 2
     assert current_bills.read_bills(spark, log).where(F.col("loaded_at") < ts(2023, 3, 1)).count() == 0
+
+
+@pytest.mark.parametrize("files", [1, 2])
+@pytest.mark.parametrize("job, expected", [
+    (streams.stream_billing_monthly, [{"billed": 20.0, "rows": 2}]),
+    (streams.upsert_billing_corrections, [{"billed": 10.0}, {"billed": 10.0}]),
+])
+def test_streams_read_a_table_kept_as_a_file_or_as_a_folder(spark, job, expected, files):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    ts = dt.datetime(2023, 2, 1)
+    tables = {"billing": ([_bill("kenya", f"2023-01-{day}", 10.0, 5.0, 50.0, ts) for day in (15, 16)], BILLING),
+              "production": ([("kenya", "Plant 1", "2023/01/02", 100.0, 20.0, ts)] * 2, PRODUCTION)}
+    for name, (rows, schema) in tables.items():
+        path = os.path.join(root, f"{name}.parquet")
+        written = path if files > 1 else os.path.join(root, "written", name)
+        spark.createDataFrame(rows, schema).repartition(files).write.parquet(written)
+        if files == 1:
+            part, = (f for f in os.listdir(written) if f.startswith("part-"))
+            os.link(os.path.join(written, part), path)
+    found = job(spark, root).collect()
+    assert [{column: row[column] for column in expected[0]} for row in found] == expected
