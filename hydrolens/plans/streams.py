@@ -60,9 +60,7 @@ FROM clean_production WHERE country IS NOT NULL GROUP BY 1, 2""")
 def stream_monthly_nrw(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The monthly NRW series maintained from the production and billing streams."""
     sink, ckpt = _dirs(spark, "monthly_nrw", state_dir)
-    q = totals.monthly_nrw_stream(spark, root, root, sink, ckpt,
-                                  production_glob="production.parquet",
-                                  billing_glob="billing.parquet")
+    q = totals.monthly_nrw_stream(spark, table_pattern(root, "production"), table_pattern(root, "billing"), sink, ckpt)
     q.awaitTermination()
     return totals.monthly_nrw_current(spark, sink)
 
