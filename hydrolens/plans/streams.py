@@ -45,7 +45,7 @@ FROM clean_billing WHERE country IS NOT NULL GROUP BY 1, 2""")
 def stream_production_daily(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Daily production totals and mean service hours per country from the log stream."""
     sink, ckpt = _dirs(spark, "production_daily", state_dir)
-    q = totals.production_daily_stream(spark, root, sink, ckpt, glob="production.parquet")
+    q = totals.production_daily_stream(spark, table_pattern(root, "production"), sink, ckpt)
     q.awaitTermination()
     return totals.current_from_changes(spark, sink, ["country", "date"],
                                        totals.PRODUCTION_DAILY_COLUMNS)

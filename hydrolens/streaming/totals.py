@@ -23,11 +23,8 @@ from hydrolens.functions import month_start, parse_ymd, title_case
 from hydrolens.sources.schemas import BILLING, PRODUCTION
 
 
-def _source(spark: SparkSession, folder: str, schema, glob: str | None,
-            max_files: int | None) -> DataFrame:
+def _source(spark: SparkSession, folder: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -66,10 +63,9 @@ def _billing_rows(raw: DataFrame) -> DataFrame:
 
 
 def billing_monthly_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                           checkpoint_dir: str, glob: str | None = None,
-                           max_files: int | None = None) -> StreamingQuery:
+                           checkpoint_dir: str, max_files: int | None = None) -> StreamingQuery:
     """Start the monthly billing totals stream (runs until the folder is drained)."""
-    rows = _billing_rows(_source(spark, source_dir, BILLING, glob, max_files))
+    rows = _billing_rows(_source(spark, source_dir, BILLING, max_files))
     agg = (rows.groupBy("country", "month_ts")
            .agg(F.coalesce(F.sum("billed"), F.lit(0.0)).alias("billed"),
                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
@@ -90,10 +86,9 @@ def _production_rows(raw: DataFrame) -> DataFrame:
 
 
 def production_daily_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                            checkpoint_dir: str, glob: str | None = None,
-                            max_files: int | None = None) -> StreamingQuery:
+                            checkpoint_dir: str, max_files: int | None = None) -> StreamingQuery:
     """Start the daily production totals stream."""
-    rows = _production_rows(_source(spark, source_dir, PRODUCTION, glob, max_files))
+    rows = _production_rows(_source(spark, source_dir, PRODUCTION, max_files))
     agg = (rows.withColumn("day_ts", F.to_timestamp("date"))
            .groupBy("country", "day_ts")
            .agg(F.coalesce(F.sum("production_m3"), F.lit(0.0)).alias("production_m3"),
@@ -107,17 +102,15 @@ PRODUCTION_DAILY_COLUMNS = ["country", "date", "production_m3", "avg_service_hou
 
 
 def monthly_nrw_stream(spark: SparkSession, production_dir: str, billing_dir: str,
-                       sink_dir: str, checkpoint_dir: str, production_glob: str | None = None,
-                       billing_glob: str | None = None,
-                       max_files: int | None = None) -> StreamingQuery:
+                       sink_dir: str, checkpoint_dir: str, max_files: int | None = None) -> StreamingQuery:
     """Start the monthly NRW stream over both exports.
 
     Both streams are tagged and unioned into one stateful aggregation per
     country and month, so the two sides need no stream-stream join; the
     NRW share is derived from the totals when the current table is read.
     """
-    prod = _production_rows(_source(spark, production_dir, PRODUCTION, production_glob, max_files))
-    bill = _billing_rows(_source(spark, billing_dir, BILLING, billing_glob, max_files))
+    prod = _production_rows(_source(spark, production_dir, PRODUCTION, max_files))
+    bill = _billing_rows(_source(spark, billing_dir, BILLING, max_files))
     p = prod.select("country", F.to_timestamp(month_start("date")).alias("month_ts"),
                     F.col("production_m3").alias("p_m3"), F.col("service_hours").alias("p_hours"),
                     F.lit(1).alias("p_row"), F.lit(None).cast("double").alias("b_m3"),

@@ -105,6 +105,7 @@ def test_current_bill_merge_resumes_and_keeps_newest(spark):
     (streams.stream_billing_monthly, [{"billed": 20.0, "rows": 2}]),
     (streams.upsert_billing_corrections, [{"billed": 10.0}, {"billed": 10.0}]),
     (streams.stream_monthly_nrw, [{"production_m3": 200.0, "billed_volume_m3": 100.0}]),
+    (streams.stream_production_daily, [{"production_m3": 200.0, "rows": 2}]),
 ])
 def test_streams_read_a_table_kept_as_a_file_or_as_a_folder(spark, job, expected, files):
     root = tempfile.mkdtemp(prefix="stream-test-")
