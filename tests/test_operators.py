@@ -148,6 +148,13 @@ def test_entitlements_fail_closed(spark):
     assert got == [("admin1", 1), ("admin1", 2), ("admin1", 3), ("k", 1), ("nul", 2)]
 
 
+def test_rows_are_read_once_for_all_roles(spark, capsys):
+    bills = spark.createDataFrame([("Kenya", 1)], "country string, id int")
+    grants = spark.createDataFrame([("admin1", "admin", None)], "username string, role string, country string")  # made up
+    scope.entitled_rows(bills, grants).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 2
+
+
 def test_scope_filter_pushes_date_range(spark, sf001):
     from hydrolens.plans import governance
 
