@@ -3,13 +3,14 @@
 Three tables are stored.  ``words`` has every word of a table with the number of
 rows that hold it, ``parts`` the words by their runs of three letters, so words
 that contain a term are found without reading all of them, and ``rows`` the word
-sets of the rows.  Most terms are part of one word, whose count is the answer.
+set of each row.  Most terms are part of one word, whose count is the answer.
 Only for others are rows looked up, so that none counts twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,12 +43,11 @@ def build_index(tables: dict[str, DataFrame], folder: str) -> None:
         # A line end keeps words of neighbouring cells apart.
         texts = table.select(F.array_join(cells, "\n").alias("cells"))
         sets.append(texts.select(F.lit(name).alias("dataset"), F.sort_array(words).alias("words")))
-    # Rows with the same words are one entry.
-    rows = (reduce(DataFrame.unionByName, sets).groupBy("dataset", "words").agg(F.count("*").alias("n"))
-            .select("dataset", F.sha2(F.array_join("words", "\n"), 256).alias("entry"), "n", F.explode("words").alias("word")))
+    rows = reduce(DataFrame.unionByName, sets)
     write_table(rows, os.path.join(folder, "rows"))
     spark = rows.sparkSession
-    counts = spark.read.parquet(os.path.join(folder, "rows")).groupBy("dataset", "word").agg(F.sum("n").alias("matches"))
+    counts = (spark.read.parquet(os.path.join(folder, "rows")).select("dataset", F.explode("words").alias("word"))
+              .groupBy("dataset", "word").agg(F.count("*").alias("matches")))
     write_table(counts, os.path.join(folder, "words"))
     parts = spark.read.parquet(os.path.join(folder, "words")).select("dataset", "word", "matches", F.explode(_parts(F.col("word"))).alias("part"))
     write_table(parts, os.path.join(folder, "parts"))
@@ -64,10 +64,14 @@ def count_matches(spark: SparkSession, folder: str, terms: DataFrame) -> DataFra
              .select("term", "dataset", "word", "matches"))
     by_term = found.groupBy("term", "dataset").agg(F.count("*").alias("n_words"), F.max("matches").alias("matches"))
     several = by_term.where("n_words > 1").select("term", "dataset")
-    rows = (found.join(several, ["term", "dataset"]).select("term", "dataset", "word")
-            .join(spark.read.parquet(os.path.join(folder, "rows")), ["dataset", "word"])
-            .groupBy("term", "dataset", "entry").agg(F.max("n").alias("n"))
-            .groupBy("term", "dataset").agg(F.sum("n").alias("matches")))
+    # Stored, so that Spark knows its size: while it is small, the rows stay where they are.
+    looked_up = os.path.join(folder, f"looked-up-{uuid.uuid4().hex[:12]}")
+    write_table(found.join(several, ["term", "dataset"]).select("term", "dataset", "word"), looked_up)
+    # A row counts with the first of its words that contain the term.
+    first = F.filter("words", lambda word: F.contains(word, F.col("term")))[0]
+    rows = (spark.read.parquet(os.path.join(folder, "rows")).select("dataset", "words", F.explode("words").alias("word"))
+            .join(spark.read.parquet(looked_up), ["dataset", "word"]).where(F.col("word") == first)
+            .groupBy("term", "dataset").agg(F.count("*").alias("matches")))
     return by_term.where("n_words = 1").select("term", "dataset", "matches").unionByName(rows)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
+from hydrolens.operators import text_index
 from hydrolens.operators.search import keyword_search
 from hydrolens.plans import assistant
 from hydrolens.sources import DATA_TABLES, read_raw, searchable_view
@@ -20,3 +22,12 @@ def test_index_counts_equal_a_keyword_search(spark, sf0001):
     tables = {name: searchable_view(name, read_raw(spark, sf0001, name)) for name in DATA_TABLES}
     scanned = {(r.term, r.dataset): r.matches for r in keyword_search(tables, sorted(set(terms))).collect()}
     assert scanned and scanned == {key: matches for key, (matches, _) in found.items() if key[0] in terms}
+
+
+def test_a_row_is_stored_once_and_counts_once(spark):
+    folder = tempfile.mkdtemp(prefix="index-test-")
+    table = spark.createDataFrame([("Lakeside lake",), ("lake",), ("Lakeside lake",), ("river",)], "zone string")
+    text_index.build_index({"zones": table}, folder)
+    assert spark.read.parquet(f"{folder}/rows").count() == 4
+    terms = spark.createDataFrame([("lake",), ("side",), ("sea",)], "term string")
+    assert sorted(map(tuple, text_index.count_matches(spark, folder, terms).collect())) == [("lake", "zones", 3), ("side", "zones", 2)]
