@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators.operations import monthly_nrw
 from hydrolens.plans import tables
-from hydrolens.sources import output_root, read_raw, table_path, table_pattern, write_table
+from hydrolens.sources import fresh_table_path, output_root, read_raw, table_path, table_pattern, write_table
 from hydrolens.sources.clean_sql import with_clean
 from hydrolens.streaming import current_bills, exports, totals
 
@@ -78,10 +78,13 @@ def current_bills_table(spark: SparkSession, root: str, table_dir: str | None =
     Given the same ``table_dir`` later, it goes on behind the last merged batch.
     """
     table = table_dir or os.path.join(output_root(spark), "tables", f"current-bills-{uuid.uuid4().hex[:12]}")
-    bills = read_raw(spark, root, "billing")
-    year = F.year("loaded_at")
-    for row in bills.select(year.alias("year")).distinct().orderBy("year").collect():
-        current_bills.merge_batch(bills.where(year == row["year"]), table, row["year"])
+    # Sorted into folders by year first, so that each batch reads its own bills only.
+    arrived = fresh_table_path(spark, "arrived-bills")
+    bills = read_raw(spark, root, "billing").withColumn("year", F.year("loaded_at")).where("year IS NOT NULL")
+    bills.write.partitionBy("year").parquet(arrived)
+    bills = spark.read.schema(bills.schema).parquet(arrived)
+    for row in bills.select("year").distinct().orderBy("year").collect():
+        current_bills.merge_batch(bills.where(F.col("year") == row["year"]), table, row["year"])
     return current_bills.read_bills(spark, table)
 
 

@@ -36,11 +36,11 @@ def merge_log(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-def _stored(spark: SparkSession, log: DataFrame, months: DataFrame | None = None) -> DataFrame:
+def _stored(spark: SparkSession, log: DataFrame, months: list[str] | None = None) -> DataFrame:
     """The bills of the newest folder of each month, or of ``months`` only; one log row a month reaches the driver."""
     newest = log.groupBy("month_start").agg(F.max_by("folder", "batch").alias("folder"))
     if months is not None:
-        newest = newest.join(months, "month_start", "left_semi")
+        newest = newest.where(F.col("month_start").cast("string").isin(months))
     folders = [row["folder"] for row in newest.collect()]
     return spark.read.schema(_BILLS_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], _BILLS_SCHEMA)
 
@@ -52,15 +52,15 @@ def merge_batch(bills: DataFrame, table: str, batch: int) -> None:
     if not log.where(F.col("batch") == batch).isEmpty():
         return
     arrived = bills_with_date(bills).select("customer_id", "date", *ORDER)
-    months = arrived.select(month_start("date").alias("month_start")).distinct()
+    months = [row["month"] for row in arrived.select(month_start("date").cast("string").alias("month")).distinct().collect()]
     best = F.max(F.struct(*ORDER)).alias("best")
     current = (_stored(spark, log, months).unionByName(arrived).groupBy("customer_id", "date").agg(best)
                .select("customer_id", "date", "best.*", month_start("date").alias("month_start")))
     data = os.path.join(table, "months", f"{batch}-{uuid.uuid4().hex[:12]}")
     write_table(current, data, partition_by=["month_start"])
-    folder = F.concat(F.lit(f"{data}/month_start="), F.col("month_start").cast("string"))
-    months.select(F.lit(batch).alias("batch"), "month_start", folder.alias("folder")).coalesce(1).write.mode("append").parquet(
-        os.path.join(table, "log"))
+    changed = spark.createDataFrame([(month, f"{data}/month_start={month}") for month in months], "month string, folder string")
+    changed.select(F.lit(batch).alias("batch"), F.col("month").cast("date").alias("month_start"), "folder").coalesce(1).write.mode(
+        "append").parquet(os.path.join(table, "log"))
 
 
 def read_bills(spark: SparkSession, table: str) -> DataFrame:

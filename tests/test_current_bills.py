@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
+from hydrolens.plans import streams
 from hydrolens.sources.schemas import BILLING
 from hydrolens.streaming.current_bills import merge_batch, read_bills
 
@@ -32,3 +34,19 @@ def test_a_batch_rewrites_its_own_months_only(spark):
     found = {(r.customer_id, str(r.date)): (r.country, r.billed, r.month_batch, r.month_writes) for r in read_bills(spark, table).collect()}
     assert found == {("a", "2020-01-05"): ("Kenya", 0.5, 2021, 2), ("b", "2020-02-01"): ("Kenya", 3.0, 2020, 1),
                      ("d", "2021-03-03"): ("Kenya", 4.0, 2021, 1)}
+
+
+def test_each_year_of_arrivals_reads_its_own_bills(spark, monkeypatch, capsys):
+    root = tempfile.mkdtemp(prefix="bills-test-")
+    rows = [("kenya", "Z", "a", "2020-01-05", 1.0, 1.0, None, "s", dt.datetime(year, 5, 1)) for year in (2020, 2021, 2021)]
+    spark.createDataFrame(rows, BILLING).coalesce(1).write.parquet(f"{root}/billing.parquet")
+    read = {}
+
+    def merge(bills, table, year):
+        bills.explain()
+        read[year] = bills.count(), f"(year#N = {year})" in re.sub(r"year#\d+", "year#N", capsys.readouterr().out.split("PartitionFilters: ")[1].split("]")[0])
+
+    monkeypatch.setattr(streams.current_bills, "merge_batch", merge)
+    monkeypatch.setattr(streams.current_bills, "read_bills", lambda spark, table: None)
+    streams.current_bills_table(spark, root)
+    assert read == {2020: (1, True), 2021: (2, True)}
