@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -33,7 +33,7 @@ _L, _N, _S = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9
 LATIN_PATTERN = re.compile(
     rf" ?[{_L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 LONG_FRAGMENT = 48
 
 
@@ -190,24 +190,26 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     return df.withColumn(ids, encode(F.col(text)))
 
 
-def decode_ids(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the column ``text`` with the text that token ids stand for; null ids give an empty text."""
+def decoded_text(ids: str, tokenizer: str) -> Column:
+    """The text that the token ids of a column stand for; null ids give an empty text."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(batch: pa.Array) -> pa.Array:
         codec = codec_for(tokenizer)
-        for batch in batches:
-            flat, ends = np.asarray(batch.values), np.asarray(batch.offsets)
-            yield pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        flat, ends = np.asarray(batch.values), np.asarray(batch.offsets)
+        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+    return decode(F.col(ids))
 
-    return df.withColumn(text, decode(F.col(ids)))
+
+def decode_ids(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """Add the column ``text`` with the text that token ids stand for; null ids give an empty text."""
+    return df.withColumn(text, decoded_text(ids, tokenizer))
 
 
 @F.arrow_udf(StringType())
-def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def ids_sha256(batch: pa.Array) -> pa.Array:
     """Lowercase hex SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
-    for batch in batches:
-        flat = np.asarray(batch.values, "<u4")
-        ends = np.asarray(batch.offsets)
-        yield pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])],
-                       pa.string())
+    flat = np.asarray(batch.values, "<u4")
+    ends = np.asarray(batch.offsets)
+    return pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())

@@ -1,9 +1,11 @@
 """The codec and token counts against the tokenizers library."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from hydrolens.llm import jobs
 from hydrolens.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from hydrolens.llm.columns import tokenizer_file
 from hydrolens.llm.token_counts import count_tokens
@@ -46,3 +48,8 @@ def test_counts_equal_the_library(spark):
     counted = count_tokens(rows.withColumn("doc_id", F.col("n_tokens")), PATH).orderBy("doc_id").collect()
     assert [row.n_tokens for row in counted] == list(map(len, expected(TEXTS)))
     assert count_tokens(rows.limit(0), PATH).count() == 0
+
+
+def test_digests_of_ids_and_text_share_a_python_worker(spark, sf0001, capsys):
+    jobs.encoded_documents(spark, sf0001).explain()
+    assert len(re.findall(r"^[ +:*()\d-]*ArrowEvalPython", capsys.readouterr().out, re.M)) == 2
