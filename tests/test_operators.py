@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +257,23 @@ def test_thousands_of_metric_requests_share_one_scan(spark):
     assert plans[0] == plans[1]
 
 
+def test_steps_of_a_request_are_right_and_few():
+    named = {float(v) for v in range(0, 20_000, 2)}
+    scale = metrics.Scale(named, numeric=True)
+    cells = [None, float("nan"), -1.0, 0.0, 7.0, 8.0, 9.0, 12_000.0, 19_998.0, 1e9]
+    steps = scale.steps(pa.array(cells, pa.float64())).to_pylist()
+    compare = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "==": operator.eq,
+               "!=": operator.ne}
+    for tests in ([(">", 8.0)], [("<=", 12_000.0)], [("==", 8.0)], [("!=", 8.0)], [("!=", 8.0), ("!=", 0.0)],
+                  [(">=", 8.0), ("<", 19_998.0), ("!=", 12_000.0)], [(">", 8.0), ("<", 8.0)], [("==", None)],
+                  [("!=", None)], [("!=", None), ("!=", 8.0)]):
+        passing = scale.passing(tests)
+        found = [sum(step >> 2 * level == at for level, at in passing) for step in steps]
+        assert found == [int(all(op == "!=" if cell is None else value is not None and compare[op](cell, value)
+                                 for op, value in tests)) for cell in cells]
+        assert len(passing) <= 100  # of 20,000 steps
+
+
 def test_current_bills_order_independent(spark):
     ts = dt.datetime
     rows = [("C1", dt.date(2024, 1, 31), "kenya", "z", 1.0, 10.0, 5.0, "a", ts(2024, 2, 1)),
