@@ -274,6 +274,42 @@ def test_steps_of_a_request_are_right_and_few():
         assert len(passing) <= 100  # of 20,000 steps
 
 
+def test_metric_requests_with_mixed_filters_match_brute_force(spark, monkeypatch):
+    from hydrolens.sources.schemas import METRIC_REQUESTS
+
+    monkeypatch.setattr(metrics, "BLOCK", 64)
+    rng = random.Random(7)
+    rows = [(rng.choice(["Kenya", "Ghana", "Mali", None]), rng.choice([2019, 2020, 2021, None]),
+             rng.choice([None, rng.randrange(40) / 2]), rng.choice([None, float(rng.randrange(30))])) for _ in range(600)]
+    names = ["country", "year", "v", "w"]
+
+    def one_filter():
+        column = rng.choice(["country", "v", "w"])
+        value = rng.choice(["Ghana", "Kenya", "Lesotho"]) if column == "country" else str(rng.randrange(25))
+        return {"column": column, "op": rng.choice(["==", "!=", "<", "<=", ">", ">=", "~"]), "value": value}
+
+    asked = [(i, i, "m", "t", rng.choice(["v", "w"]), rng.choice(["sum", "mean", "max", "min"]),
+              [one_filter() for _ in range(rng.randrange(4))], rng.choice(["all", "year", "range", None]),
+              rng.choice([2019, 2021, None]), rng.choice([2019, 2020, None]), rng.choice([2020, 2021, None]))
+             for i in range(400)]
+    table = spark.createDataFrame(rows, "country string, year int, v double, w double")
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "40")
+    try:
+        answers = metrics.evaluate_metric_requests(spark.createDataFrame(asked, METRIC_REQUESTS), {"t": table}).collect()
+    finally:
+        spark.conf.set(batch_rows, before)
+    got = {(r["question_id"], r["name"]): (r["value"], r["error"]) for r in answers}
+    expected = _brute_force_metrics(
+        pd.DataFrame(asked, dtype=object, columns=["request_id", "question_id", "name", "dataset", "column", "agg", "filters",
+                                                   "scope_type", "year", "start_year", "end_year"]),
+        {"t": pd.DataFrame(rows, columns=names)})
+    assert got.keys() == expected.keys()
+    for key, (value, error) in expected.items():
+        assert got[key][1] == error and got[key][0] == (None if value is None else pytest.approx(value))
+
+
 def test_current_bills_order_independent(spark):
     ts = dt.datetime
     rows = [("C1", dt.date(2024, 1, 31), "kenya", "z", 1.0, 10.0, 5.0, "a", ts(2024, 2, 1)),
