@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators.operations import monthly_nrw
 from hydrolens.plans import tables
-from hydrolens.sources import fresh_table_path, output_root, read_raw, table_path, table_pattern, write_table
+from hydrolens.sources import folder_values, fresh_table_path, output_root, read_raw, table_path, table_pattern, write_table
 from hydrolens.sources.clean_sql import with_clean
 from hydrolens.streaming import current_bills, exports, totals
 
@@ -83,8 +83,8 @@ def current_bills_table(spark: SparkSession, root: str, table_dir: str | None =
     bills = read_raw(spark, root, "billing").withColumn("year", F.year("loaded_at")).where("year IS NOT NULL")
     bills.write.partitionBy("year").parquet(arrived)
     bills = spark.read.schema(bills.schema).parquet(arrived)
-    for row in bills.select("year").distinct().orderBy("year").collect():
-        current_bills.merge_batch(bills.where(F.col("year") == row["year"]), table, row["year"])
+    for year in sorted(map(int, folder_values(bills, "year"))):
+        current_bills.merge_batch(bills.where(F.col("year") == year), table, year)
     return current_bills.read_bills(spark, table)
 
 

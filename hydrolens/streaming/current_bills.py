@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hydrolens.functions import month_start, title_case
-from hydrolens.sources.readers import write_table
+from hydrolens.sources.readers import folder_values, write_table
 from hydrolens.sources.schemas import BILLING
 from hydrolens.streaming.corrections import ORDER, bills_with_date
 
@@ -36,12 +36,13 @@ def merge_log(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-def _stored(spark: SparkSession, log: DataFrame, months: list[str] | None = None) -> DataFrame:
-    """The bills of the newest folder of each month, or of ``months`` only; one log row a month reaches the driver."""
-    newest = log.groupBy("month_start").agg(F.max_by("folder", "batch").alias("folder"))
-    if months is not None:
-        newest = newest.where(F.col("month_start").cast("string").isin(months))
-    folders = [row["folder"] for row in newest.collect()]
+def _newest_folders(log: DataFrame) -> dict[str, str]:
+    """The newest folder of each month; one log row a month reaches the driver."""
+    newest = log.groupBy(F.col("month_start").cast("string").alias("month")).agg(F.max_by("folder", "batch").alias("folder"))
+    return {row["month"]: row["folder"] for row in newest.collect()}
+
+
+def _stored(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.schema(_BILLS_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], _BILLS_SCHEMA)
 
 
@@ -52,12 +53,16 @@ def merge_batch(bills: DataFrame, table: str, batch: int) -> None:
     if not log.where(F.col("batch") == batch).isEmpty():
         return
     arrived = bills_with_date(bills).select("customer_id", "date", *ORDER)
-    months = [row["month"] for row in arrived.select(month_start("date").cast("string").alias("month")).distinct().collect()]
+    newest, months = _newest_folders(log), []
+    if newest:  # else no month has bills to merge with, and the bills need not be read for their months first
+        months = [row["month"] for row in arrived.select(month_start("date").cast("string").alias("month")).distinct().collect()]
     best = F.max(F.struct(*ORDER)).alias("best")
-    current = (_stored(spark, log, months).unionByName(arrived).groupBy("customer_id", "date").agg(best)
+    current = (_stored(spark, [newest[month] for month in months if month in newest]).unionByName(arrived)
+               .groupBy("customer_id", "date").agg(best)
                .select("customer_id", "date", "best.*", month_start("date").alias("month_start")))
     data = os.path.join(table, "months", f"{batch}-{uuid.uuid4().hex[:12]}")
     write_table(current, data, partition_by=["month_start"])
+    months = months or folder_values(_stored(spark, [data]), "month_start")
     changed = spark.createDataFrame([(month, f"{data}/month_start={month}") for month in months], "month string, folder string")
     changed.select(F.lit(batch).alias("batch"), F.col("month").cast("date").alias("month_start"), "folder").coalesce(1).write.mode(
         "append").parquet(os.path.join(table, "log"))
@@ -67,7 +72,7 @@ def read_bills(spark: SparkSession, table: str) -> DataFrame:
     """The current bills, with the latest batch that changed their month and how many did."""
     log = merge_log(spark, table)
     changes = log.groupBy("month_start").agg(F.max("batch").alias("month_batch"), F.count("*").cast("int").alias("month_writes"))
-    return (_stored(spark, log).withColumn("month_start", month_start("date")).join(changes, "month_start")
+    return (_stored(spark, [*_newest_folders(log).values()]).withColumn("month_start", month_start("date")).join(changes, "month_start")
             .select("customer_id", "date", "month_start", title_case("country").alias("country"), "zone", "consumption_m3", "billed",
                     "paid", "source", "loaded_at", "month_batch", "month_writes"))
 

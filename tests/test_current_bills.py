@@ -50,3 +50,41 @@ def test_each_year_of_arrivals_reads_its_own_bills(spark, monkeypatch, capsys):
     monkeypatch.setattr(streams.current_bills, "read_bills", lambda spark, table: None)
     streams.current_bills_table(spark, root)
     assert read == {2020: (1, True), 2021: (2, True)}
+
+
+def test_years_of_arrivals_are_listed_without_a_scan(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bills-test-")
+    rows = [("kenya", "Z", "a", "2020-01-05", 1.0, 1.0, None, "s", at) for at in (dt.datetime(2021, 5, 1), dt.datetime(2020, 5, 1), None)]
+    spark.createDataFrame(rows, BILLING).write.parquet(f"{root}/billing.parquet")
+    years = []
+    monkeypatch.setattr(streams.current_bills, "merge_batch", lambda bills, table, year: years.append(year))
+    monkeypatch.setattr(streams.current_bills, "read_bills", lambda spark, table: None)
+    spark.sparkContext.setJobGroup("years", "")
+    streams.current_bills_table(spark, root)
+    spark.sparkContext.setJobGroup("others", "")
+    assert years == [2020, 2021]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("years")) == 1  # the one that writes the folders
+
+
+def test_the_first_batch_is_read_once(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="bills-test-"), "bills")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def bills(*rows):
+        made = [("kenya", "Z", customer, date, 1.0, billed, None, None, None) for customer, date, billed in rows]
+        return spark.createDataFrame(made, BILLING).mapInArrow(counted, BILLING)
+
+    # A batch without a readable date stores nothing; after it comes the first that does.
+    merge_batch(bills(("a", "bad", 1.0), ("a", None, 1.0)), table, 1)
+    assert read_bills(spark, table).count() == 0
+    read.value = 0
+    merge_batch(bills(("a", "2020-01-05", 1.0), ("a", "2020-01-05", 2.0), (None, "2020-02-05", None), ("b", "", 1.0)), table, 2)
+    assert read.value == 4
+    merge_batch(bills(("a", "2020-01-05", 3.0), (None, "2020-03-05", 4.0)), table, 3)
+    found = {(r.customer_id, str(r.date), r.billed, r.month_batch, r.month_writes) for r in read_bills(spark, table).collect()}
+    assert found == {("a", "2020-01-05", 3.0, 3, 2), (None, "2020-02-05", None, 2, 1), (None, "2020-03-05", 4.0, 3, 1)}
