op2_pii_surrogates: let patterns for personal data fail at the first character

Symptom: Replacing personal data took far more CPU than its few replacements explain.
Evidence: 92% of the profile's samples were in regular expressions. Every letter had its Unicode script looked up, and at every word the long lists of names and the look-behinds for phone numbers were tried.
Fix: Letters below U+0E00 need no script lookup. Patterns for network addresses, phone numbers and names first look at one character. Mail addresses are read with one character class instead of a group of two.
Effect: at 0.6 GB of input CPU 1458 -> 393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 123 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11280 -> 2357 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 251 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 528 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -41,11 +41,12 @@ _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names.split
 _NAME = r"\p{Lu}(?:[\p{L}-]|['’](?!s(?!\p{L})))*+"
 # Words that follow a name in headlines and are not taken for a part of it elsewhere in the text.
 _NO_NAMES = "A And As At By For From Has He His Her I In Is It Of On Or Says She The To Was Who With".split()
+# Scripts without spaces between words.  All their letters come after U+0DFF, so Java need not look up the script of those before.
+_TOUCHING = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ー"
 # Letters and digits of scripts that put spaces between words; in others an entity may touch the words around it.
-_SPACED = (r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
-           r"\p{IsMyanmar}ー]]")
+_SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[\x{{0}}-\x{{DFF}}[^{_TOUCHING}]]]"
 # A mailbox in such a script has no certain beginning, so the letters before the sign are all taken for it.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ー]"
+_UNSPACED = rf"[\x{{E00}}-\x{{10FFFF}}&&[{_TOUCHING}]]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Numbers without a country code: an area code with its leading 0 and the rest in common groups, a
@@ -59,18 +60,18 @@ _NATIONAL = (r"(?<!\d[.,/-])(?:"
              r"|(?<=(?i:tel|phone|fono|fon|fax|mobile?|cell|тел|телефон|τηλ|móvil|电话|手机|電話)[.: :]{0,3})"
              r"\d(?:[ ./-]?\d){6,12})")
 
-# Tried in this order where a word, number or sign begins.
+# Tried in this order where a word, number or sign begins.  Long patterns first look at one character, as most places fail there.
 PATTERNS = {
-    "email": rf"(?<![._%+-])(?:(?:{_SPACED}|[._%+-])++|{_UNSPACED}{{1,16}}+)@(?:{_SPACED}|-)++(?:\.(?:{_SPACED}|-)++)+",
-    "ip": rf"(?<!\d\.)(?<!(?i:version|release|build)[ :]{{1,2}}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "email": rf"(?<![._%+-])(?:[{_SPACED}._%+-]++|{_UNSPACED}{{1,16}}+)@[{_SPACED}-]++(?:\.[{_SPACED}-]++)+",
+    "ip": rf"(?=\d)(?<!\d\.)(?<!(?i:version|release|build)[ :]{{1,2}}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" rf"(?!{_SPACED})",
     "secret": r"(?=[A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,}+" rf"(?!{_SPACED})",
     "card": r"(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+    "phone": r"(?=[+(\d])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d [2-9]\d\d \d{4}"
              rf"|{_NATIONAL})(?!\d)",
     "social security": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?:(?:{'|'.join(TITLES)})\b\.? {_NAME}(?: {_NAME})?"
+    "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\b\.? {_NAME}(?: {_NAME})?"
             rf"|(?:{_NAMES}) (?!(?:{'|'.join(PLACES)})(?!\p{{L}})){_NAME})",
 }
 ANY = rf"(?<!{_SPACED})(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"

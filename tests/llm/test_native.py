@@ -5,8 +5,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from hydrolens.llm import personal_data
 from hydrolens.llm.chat import canonical_turns, conversation_digests, format_turns, formatted, loss_text, read_turns
-from hydrolens.llm.personal_data import GIVEN_NAMES, entity_surrogate, replace_personal_data
+from hydrolens.llm.personal_data import GIVEN_NAMES, TITLES, entity_surrogate, replace_personal_data
 from hydrolens.llm.surrogates import WORDS, surrogate
 
 
@@ -50,6 +51,25 @@ def test_national_phone_numbers_and_addresses_of_all_scripts(spark):
     assert replaced(spark, clean) == clean
 
 
+def test_short_cuts_of_the_patterns_hold_for_every_character(spark):
+    code = F.lpad(F.hex("id"), 8, "0")
+    characters = spark.range(0x110000).where("id NOT BETWEEN 55296 AND 57343").select(F.decode(F.unhex(code), "UTF-32").alias("c"))
+    touching = F.col("c").rlike(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ー]")
+    spaced = F.col("c").rlike(r"[\p{L}\p{M}\p{N}]") & ~touching
+    assert characters.where((F.col("c").rlike(personal_data._UNSPACED) != touching) | (F.col("c").rlike(personal_data._SPACED) != spaced)).isEmpty()
+    assert all(name[0].isupper() for name in TITLES + " ".join(GIVEN_NAMES.values()).split())
+
+
+def test_words_without_capital_digit_or_at_sign_are_passed_over_at_once(spark):
+    # What may begin a number or a name; other places are left after one look.
+    begins = {"ip": "7", "phone": "7+(", "name": "AÁЖΩ"}
+    for kind, signs in begins.items():
+        look = personal_data.PATTERNS[kind].partition(")")[0] + ")"
+        assert look.startswith("(?="), kind
+        found = spark.createDataFrame([(c,) for c in "7+(AÁЖΩaжω .-@我"], "c string").where(F.col("c").rlike(look))
+        assert {r.c for r in found.collect()} == set(signs), kind
+
+
 def test_names_match_gender_and_script(spark):
     title, = replaced(spark, ["Frau Anna Schmidt"])
     assert title.split()[0] == "Frau" and title.split()[1] in GIVEN_NAMES["female Latin"].split()
